@@ -313,3 +313,58 @@ def month_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     years = catalog(spark, tables_dir).where(F.col("year").isNotNull()).agg(F.min("year"), F.max("year")).first()
     first, last = (years[0], years[1]) if years[0] is not None else (2020, 2025)
     return feed.month_windows(spark, first, last)
+
+
+# Jobs that write tables ------------------------------------------------------------------------
+
+def load_archive_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    folder = job_folder(spark, "archive-load")
+    return loads.load_archive_catalog(spark, features(spark, tables_dir), f"{folder}/catalog", f"{folder}/profiles")
+
+
+def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.table_roundtrip(spark, catalog(spark, tables_dir), f"{job_folder(spark, 'roundtrip')}/catalog")
+
+
+def load_archive_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.load_archive_by_month(spark, features(spark, tables_dir), job_folder(spark, "monthly-load"))
+
+
+def ingest_feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.ingest_feed_responses(spark, _responses(spark, tables_dir), job_folder(spark, "feed-ingest"))
+
+
+def catalog_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.write_version_history(spark, catalog(spark, tables_dir), f"{job_folder(spark, 'versions')}/history")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.dashboard_refresh(spark, catalog(spark, tables_dir), _selections(spark, tables_dir), job_folder(spark, "dashboard"))
+
+
+def question_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.operators.curate import curate
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    with_alert = curate(features(spark, tables_dir), keep_alert=True)
+    reports = table(spark, tables_dir, "impact_reports")
+    return loads.question_batch(spark, with_alert, reports, job_folder(spark, "questions"))

@@ -148,9 +148,10 @@ def parse_feed_features(responses: DataFrame, keep: tuple[str, ...] = ("request_
 def features_as_json(responses: DataFrame) -> DataFrame:
     """Each feature of each ok body as its JSON text (a lossless archive line) with its request_id."""
     features = _features_array(F.col("body"))
-    return responses.where((F.col("http_status") == 200) & features.isNotNull()).select(
-        "request_id", F.to_json(F.explode(features)).alias("value")
+    exploded = responses.where((F.col("http_status") == 200) & features.isNotNull()).select(
+        "request_id", F.explode(features).alias("f")
     )
+    return exploded.select("request_id", F.to_json("f").alias("value"))
 
 
 # Reference SQL (DuckDB) for the audit of logged responses.
