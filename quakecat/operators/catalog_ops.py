@@ -71,6 +71,29 @@ def catalog_versions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def magnitude_revisions(versions: DataFrame, min_change: float = 0.3) -> DataFrame:
+    """Versions whose magnitude differs by at least `min_change` from the id's previous version.
+
+    `versions` holds (id, updated, magnitude) rows; repeated (id, updated) pairs count once.
+    Neighbouring versions meet through a global (id, updated) position, not a window per id.
+    """
+    distinct = versions.groupBy("id", "updated").agg(F.max("magnitude").alias("magnitude"))
+    pos = with_global_position(distinct, ["id", "updated"])
+    prev = pos.select(
+        (F.col("pos") + 1).alias("pos"),
+        F.col("id").alias("prev_id"),
+        F.col("updated").alias("prev_updated"),
+        F.col("magnitude").alias("prev_magnitude"),
+    )
+    change = F.col("magnitude") - F.col("prev_magnitude")
+    return (
+        pos.join(prev, "pos")
+        .where(F.col("prev_id") == F.col("id"))
+        .select("id", "prev_updated", "updated", "prev_magnitude", "magnitude", change.alias("change"))
+        .where(F.abs(F.col("change")) >= F.lit(min_change - 1e-9))
+    )
+
+
 def strongest_per_group(events: DataFrame, k: int = 3, group: tuple[str, ...] = ("country", "year")) -> DataFrame:
     """The k strongest events of each group (ties: id ascending).
 

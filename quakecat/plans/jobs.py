@@ -368,3 +368,38 @@ def question_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_alert = curate(features(spark, tables_dir), keep_alert=True)
     reports = table(spark, tables_dir, "impact_reports")
     return loads.question_batch(spark, with_alert, reports, job_folder(spark, "questions"))
+
+
+# Streaming jobs --------------------------------------------------------------------------------
+
+RESPONSES_FILE = "feed_responses.parquet"
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.session import job_folder
+    from quakecat.streaming import feed_stream
+
+    return feed_stream.stream_feed_ingest(spark, tables_dir, job_folder(spark, "stream-ingest"), pattern=RESPONSES_FILE)
+
+
+def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.session import job_folder
+    from quakecat.streaming import feed_stream
+
+    return feed_stream.stream_daily_counts(spark, tables_dir, job_folder(spark, "stream-daily"), pattern=RESPONSES_FILE)
+
+
+def stream_significant_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.session import job_folder
+    from quakecat.streaming import feed_stream
+
+    return feed_stream.stream_significant_alerts(spark, tables_dir, job_folder(spark, "stream-alerts"), pattern=RESPONSES_FILE)
+
+
+def stream_magnitude_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quakecat.session import job_folder
+    from quakecat.streaming import feed_stream
+
+    return feed_stream.stream_magnitude_revisions(
+        spark, tables_dir, catalog(spark, tables_dir), job_folder(spark, "stream-revisions"), pattern=RESPONSES_FILE
+    )
