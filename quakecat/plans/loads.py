@@ -132,8 +132,8 @@ def ingest_feed_responses(spark: SparkSession, responses: DataFrame, root: str)
     table (whose rows carry their request_id) are skipped, so a load stopped at any point and
     restarted loads every request exactly once. Returns the catalog rows loaded under `root`.
     """
-    loaded = _read_if_exists(spark, f"{root}/loaded", "request_id bigint")
-    in_table = _read_if_exists(spark, f"{root}/catalog", "request_id bigint")
+    loaded = _read_if_exists(spark, f"{root}/loaded", "request_id bigint").select("request_id")
+    in_table = _read_if_exists(spark, f"{root}/catalog", "request_id bigint").select("request_id")
     todo = responses.join(loaded.unionByName(in_table).distinct(), "request_id", "left_anti")
 
     feed.audit_responses(todo).write.mode("append").parquet(f"{root}/audit")
