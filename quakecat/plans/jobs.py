@@ -181,7 +181,9 @@ def close_event_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aftershock_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return proximity.aftershock_counts(catalog_ops.dedupe_catalog(catalog(spark, tables_dir)))
+    # Only five columns of each event's newest version are needed, which keeps the struct small.
+    cols = ["id", "updated", "time", "magnitude", "latitude", "longitude"]
+    return proximity.aftershock_counts(catalog_ops.newest_per_id(catalog(spark, tables_dir), cols))
 
 
 def preview_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,12 +155,18 @@ def write_version_history(spark: SparkSession, catalog: DataFrame, path: str) ->
 
 def dashboard_refresh(spark: SparkSession, catalog: DataFrame, selections: DataFrame, folder: str) -> DataFrame:
     """Write the datasets the dashboard's charts, map and preview read, and return the KPI tiles
-    of every saved selection."""
-    base = dashboard.dashboard_base(catalog)
+    of every saved selection.
+
+    The columns the dashboard reads are stored once as a flat table in `folder/_base`, so the six
+    outputs scan that instead of parsing the nested features six times.
+    """
+    cols = ["id", "time", "year", "magnitude", "depth_km", "latitude", "longitude", "place", "country"]
+    dashboard.dashboard_base(catalog.select(*cols)).write.mode("overwrite").parquet(f"{folder}/_base")
+    base = spark.read.parquet(f"{folder}/_base")
     dashboard.filter_options(base).write.mode("overwrite").parquet(f"{folder}/filter_options")
     dashboard.events_per_year(base).write.mode("overwrite").parquet(f"{folder}/events_per_year")
     dashboard.magnitude_histogram(base, selections).write.mode("overwrite").parquet(f"{folder}/magnitude_histogram")
-    dashboard.map_points(base, selections).write.mode("overwrite").partitionBy("selection_id").parquet(f"{folder}/map_points")
+    dashboard.map_points(base, selections).write.mode("overwrite").parquet(f"{folder}/map_points")
     dashboard.data_preview(base, selections).write.mode("overwrite").parquet(f"{folder}/data_preview")
     return dashboard.selection_kpis(base, selections)
 
