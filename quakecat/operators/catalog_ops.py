@@ -192,3 +192,32 @@ def country_selection_popularity(selections: DataFrame) -> DataFrame:
         F.min("selected_at").alias("first_selected_at"),
         F.max("selected_at").alias("last_selected_at"),
     )
+
+
+def _catalog_sql(body: str) -> str:
+    from quakecat.operators.curate import CATALOG_CTE_SQL
+
+    return CATALOG_CTE_SQL + " " + body
+
+
+def _place_classes_sql() -> str:
+    from quakecat.functions.places import classify_sql
+
+    cols = ", ".join(f"{classify_sql('place', rules)} AS {name}" for name, rules in RULE_SETS.items())
+    return _catalog_sql(f"SELECT place, {cols} FROM (SELECT DISTINCT place FROM catalog)")
+
+
+# Reference SQL (DuckDB) for the rollup, the place classes and the selection popularity.
+YEARLY_NETWORK_ROLLUP_SQL = _catalog_sql(
+    "SELECT CASE grouping(year, network) WHEN 0 THEN 'year_network' WHEN 1 THEN 'year' ELSE 'all' END AS level, "
+    "year, network, count(*) AS events, avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude "
+    "FROM catalog GROUP BY ROLLUP (year, network)"
+)
+PLACE_CLASSES_SQL = _place_classes_sql()
+COUNTRY_SELECTION_POPULARITY_SQL = """
+SELECT country, count(*) AS selections, count(DISTINCT session_id) AS sessions,
+  min(selected_at) AS first_selected_at, max(selected_at) AS last_selected_at
+FROM (SELECT selection_id, session_id, selected_at, unnest(list_distinct(countries)) AS country
+      FROM dashboard_selections)
+WHERE country IS NOT NULL GROUP BY 1
+"""

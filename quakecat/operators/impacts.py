@@ -65,3 +65,31 @@ latest AS (
   SELECT * FROM (SELECT DISTINCT * FROM impact_reports WHERE event_id IS NOT NULL)
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY reported_at DESC, report_id DESC) = 1
 )"""
+
+
+# Reference SQL (DuckDB) for the current impact record per event.
+LATEST_IMPACTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM impact_reports WHERE event_id IS NOT NULL),
+n AS (SELECT event_id, count(DISTINCT report_id) AS reports FROM r GROUP BY 1),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY reported_at DESC, report_id DESC) = 1),
+ids AS (SELECT DISTINCT id FROM quake_features)
+SELECT l.event_id, l.report_id, l.reported_at, l.agency, l.casualties, l.economic_loss, l.alert_level,
+  n.reports, ids.id IS NOT NULL AS known
+FROM l JOIN n USING (event_id) LEFT JOIN ids ON ids.id = l.event_id
+"""
+
+
+def _attached_sql() -> str:
+    from quakecat.operators.curate import CATALOG_CTE_SQL
+
+    return (
+        CATALOG_CTE_SQL
+        + ","
+        + LATEST_REPORT_CTE_SQL
+        + " SELECT c.* EXCLUDE (alert), l.casualties, l.economic_loss, c.alert AS alert_level "
+        "FROM catalog c LEFT JOIN latest l ON c.id = l.event_id"
+    )
+
+
+# Reference SQL (DuckDB) for catalog rows with impacts attached.
+ATTACHED_IMPACTS_SQL = _attached_sql()

@@ -102,3 +102,31 @@ def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000)
 def preview_rows(catalog: DataFrame, n: int = 5) -> DataFrame:
     """The first `n` catalog rows by id (binary order), then updated with nulls first."""
     return catalog.orderBy(F.asc("id"), F.asc_nulls_first("updated")).limit(n)
+
+
+def _profile_sqls() -> tuple[str, str, str]:
+    from quakecat.operators.curate import FLAT_FEATURES_SQL
+    from quakecat.schema import RAW_COLUMNS
+
+    flat = f"WITH flat AS ({FLAT_FEATURES_SQL}) "
+    n = len(RAW_COLUMNS)
+    cols = " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, "
+        f"count(*) AS n_rows, {n} AS n_columns FROM flat"
+        for i, (c, t) in enumerate(RAW_COLUMNS)
+    )
+    nulls_expr = {c: (f"{c} IS NULL OR isnan({c})" if t == "double" else f"{c} IS NULL") for c, t in RAW_COLUMNS}
+    per = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {nulls_expr[c]}) AS nulls FROM flat" for c, _ in RAW_COLUMNS)
+    nulls = f"SELECT column_name, nulls, CAST(sum(nulls) OVER () AS BIGINT) AS total_nulls FROM ({per})"
+    numeric = [c for c, t in RAW_COLUMNS if t in ("bigint", "int", "double")]
+    stats = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, "
+        f"quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max "
+        f"FROM (SELECT CAST({c} AS DOUBLE) AS x FROM flat)"
+        for c in numeric
+    )
+    return flat + cols, flat + nulls, flat + stats
+
+
+# Reference SQL (DuckDB) for the three raw-frame profiles.
+PROFILE_COLUMNS_SQL, PROFILE_NULLS_SQL, PROFILE_NUMERIC_SQL = _profile_sqls()

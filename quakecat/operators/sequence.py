@@ -114,3 +114,39 @@ def close_event_runs(catalog: DataFrame, max_km: float = 50, max_seconds: float
         seconds_between(F.col("first.prev_time"), F.col("last.time")).alias("span_seconds"),
         "max_step_km",
     )
+
+
+def _steps_sql() -> str:
+    from quakecat.functions.geo import EARTH_RADIUS_KM
+    from quakecat.operators.curate import CATALOG_CTE_SQL
+
+    dist = (
+        f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin(radians(latitude - plat) / 2), 2) + "
+        "cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2))))"
+    )
+    return (
+        CATALOG_CTE_SQL
+        + """, ev AS (SELECT DISTINCT id, time, latitude, longitude FROM catalog WHERE time IS NOT NULL),
+seq AS (SELECT row_number() OVER w AS pos, lag(id) OVER w AS prev_id, id, lag(time) OVER w AS prev_time, time,
+  lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, latitude, longitude
+  FROM ev WINDOW w AS (ORDER BY time, id, latitude, longitude)),
+steps AS (SELECT pos, prev_id, id, prev_time, time, (epoch_us(time) - epoch_us(prev_time)) / 1e6 AS gap_seconds, """
+        + dist
+        + """ AS distance_km FROM seq WHERE prev_id IS NOT NULL),
+kept AS (SELECT * FROM steps WHERE gap_seconds <= 3600 AND distance_km <= 50)"""
+    )
+
+
+# Reference SQL (DuckDB) for consecutive close pairs, by a global window in one process.
+CONSECUTIVE_PAIRS_SQL = _steps_sql() + " SELECT prev_id, id, prev_time, time, gap_seconds, distance_km FROM kept"
+
+# Reference SQL (DuckDB) for runs of consecutive close pairs (gaps and islands).
+CLOSE_EVENT_RUNS_SQL = (
+    _steps_sql()
+    + """, islands AS (SELECT *, pos - row_number() OVER (ORDER BY pos) AS island FROM kept)
+SELECT first(prev_id ORDER BY pos) AS first_id, first(prev_time ORDER BY pos) AS first_time,
+  last(id ORDER BY pos) AS last_id, last(time ORDER BY pos) AS last_time, count(*) + 1 AS n_events,
+  (epoch_us(last(time ORDER BY pos)) - epoch_us(first(prev_time ORDER BY pos))) / 1e6 AS span_seconds,
+  max(distance_km) AS max_step_km
+FROM islands GROUP BY island"""
+)

@@ -180,3 +180,36 @@ FROM feed_responses
 WHERE http_status = 200 AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
   AND json_type(body, '$.features') = 'ARRAY' END, false)
 """
+
+_AUDITED_CTE = (
+    "WITH audited AS (SELECT a.*, r.window_end FROM ("
+    + FEED_AUDIT_SQL
+    + ") a JOIN feed_responses r USING (request_id))"
+)
+
+# Reference SQL (DuckDB) for windows still lacking a complete response.
+WINDOWS_TO_REFETCH_SQL = (
+    _AUDITED_CTE
+    + """
+SELECT window_start, max(window_end) AS window_end, count(*) AS requests, max(fetched_at) AS last_fetched_at,
+  first(status ORDER BY fetched_at DESC, request_id DESC) AS last_status,
+  coalesce(bool_or(status = 'ok' AND truncated), false) AS any_truncated
+FROM audited GROUP BY window_start
+HAVING NOT coalesce(bool_or(status = 'ok' AND NOT truncated), false)
+"""
+)
+
+# Reference SQL (DuckDB) for the daily health of the feed load.
+FEED_LATENCY_DAILY_SQL = (
+    _AUDITED_CTE
+    + """, per_window AS (
+  SELECT window_start, max(window_end) AS window_end, min(fetched_at) FILTER (WHERE status = 'ok') AS first_ok,
+    count(*) AS requests, count(*) FILTER (WHERE attempt > 1) AS retries, count(*) FILTER (WHERE status <> 'ok') AS failures
+  FROM audited GROUP BY window_start)
+SELECT CAST(timezone('UTC', window_start) AS DATE) AS window_date, count(*) AS windows, count(first_ok) AS windows_ok,
+  CAST(sum(requests) AS BIGINT) AS requests, CAST(sum(retries) AS BIGINT) AS retries, CAST(sum(failures) AS BIGINT) AS failures,
+  avg((epoch_us(first_ok) - epoch_us(window_end)) / 1e6) AS avg_delay_seconds,
+  max((epoch_us(first_ok) - epoch_us(window_end)) / 1e6) AS max_delay_seconds
+FROM per_window GROUP BY 1
+"""
+)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quakecat.operators import catalog_ops, dashboard, impacts, profile, sequence
 from quakecat.operators import curate as cur
 from quakecat.plans import jobs
 from quakecat.plans import questions as qs
@@ -43,6 +44,23 @@ CASES = [
     (jobs.flattened_features, cur.FLATTENED_FEATURES_SQL, False),
     (jobs.feed_audit, feed.FEED_AUDIT_SQL, False),
     (jobs.quarantine_bad_responses, feed.QUARANTINE_SQL, False),
+    (jobs.windows_to_refetch, feed.WINDOWS_TO_REFETCH_SQL, False),
+    (jobs.feed_latency_daily, feed.FEED_LATENCY_DAILY_SQL, False),
+    (jobs.consecutive_close_pairs, sequence.CONSECUTIVE_PAIRS_SQL, False),
+    (jobs.close_event_runs, sequence.CLOSE_EVENT_RUNS_SQL, False),
+    (jobs.events_per_year, dashboard.EVENTS_PER_YEAR_SQL, False),
+    (jobs.filter_events, dashboard.FILTER_EVENTS_SQL, False),
+    (jobs.map_density_cells, dashboard.MAP_DENSITY_CELLS_SQL, False),
+    (jobs.magnitude_histogram, dashboard.MAGNITUDE_HISTOGRAM_SQL, False),
+    (jobs.kpis_by_year_country, dashboard.KPIS_BY_YEAR_COUNTRY_SQL, False),
+    (jobs.filter_options, dashboard.FILTER_OPTIONS_SQL, False),
+    (jobs.latest_impacts, impacts.LATEST_IMPACTS_SQL, False),
+    (jobs.attach_impacts, impacts.ATTACHED_IMPACTS_SQL, False),
+    (jobs.yearly_network_rollup, catalog_ops.YEARLY_NETWORK_ROLLUP_SQL, False),
+    (jobs.classify_places, catalog_ops.PLACE_CLASSES_SQL, False),
+    (jobs.country_selection_popularity, catalog_ops.COUNTRY_SELECTION_POPULARITY_SQL, False),
+    (jobs.profile_columns, profile.PROFILE_COLUMNS_SQL, False),
+    (jobs.profile_nulls, profile.PROFILE_NULLS_SQL, False),
 ]
 
 
@@ -58,3 +76,18 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql, ordered):
     assert same_rows(got, expected)
     if ordered:
         assert got == expected
+
+
+@pytest.mark.parametrize("approx", [False, True])
+def test_numeric_profile_close_to_reference(spark, data_dir, approx):
+    tables = f"{data_dir}/odd"
+    got = {r.column_name: r for r in profile.profile_numeric(jobs.raw_flat(spark, tables), approx=approx).collect()}
+    expected = duck(tables).execute(profile.PROFILE_NUMERIC_SQL).fetchall()
+    assert set(got) == {r[0] for r in expected}
+    for name, count, mean, std, lo, p25, p50, p75, hi in expected:
+        g = got[name]
+        assert g["count"] == count and g["min"] == lo and g["max"] == hi
+        assert g["mean"] == pytest.approx(mean, rel=1e-12)
+        assert g["std"] == pytest.approx(std, rel=1e-9)
+        if not approx:
+            assert (g.p25, g.p50, g.p75) == pytest.approx((p25, p50, p75), rel=1e-12)
