@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakecat.operators import catalog_ops, dashboard, impacts, profile, proximity, sequence
+from quakecat.operators import catalog_ops, clusters, dashboard, impacts, profile, proximity, sequence
 from quakecat.plans import questions as qs
 from quakecat.plans.tables import catalog, features, impacted_catalog, raw_flat, table
 from quakecat.sources import feed
@@ -186,6 +186,12 @@ def aftershock_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity.aftershock_counts(catalog_ops.newest_per_id(catalog(spark, tables_dir), cols))
 
 
+def close_event_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Each event's newest version, narrowed to what linking needs.
+    cols = ["id", "updated", "time", "latitude", "longitude"]
+    return clusters.close_event_clusters(catalog_ops.newest_per_id(catalog(spark, tables_dir), cols))
+
+
 def preview_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.preview_rows(catalog(spark, tables_dir))
 

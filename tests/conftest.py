@@ -22,8 +22,9 @@ def spark():
         **{"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quakecat-test-"))
+    # Tests bring their own checkpoint folder only where the environment names none.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quakecat-test-"))
     yield session
 
 
