@@ -48,7 +48,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     `component` is the smallest node of the node's component in the column type's natural order
     (for strings, binary order). Nodes must be non-null; duplicate and self edges are allowed.
     """
-    d = _both_ways(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+    # Nodes whose only edges are self loops form components of their own.
+    loops = pairs.where(F.col("u") == F.col("v")).select(F.col("u").alias("node")).distinct()
+    d = _both_ways(pairs)
     d = reliable_checkpoint(d)
     size = d.count()
     for _ in range(MAX_ROUNDS):
@@ -57,6 +60,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if nxt_size == size and nxt.join(d, ["u", "v"], "left_anti").limit(1).count() == 0:
             # A fixed point is a forest of stars, each centred on its smallest node.
             star = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-            return star.select(F.col("u").alias("node"), "component")
+            star = star.select(F.col("u").alias("node"), "component")
+            alone = loops.join(star, "node", "left_anti").select("node", F.col("node").alias("component"))
+            return star.unionByName(alone)
         d, size = nxt, nxt_size
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
