@@ -42,20 +42,27 @@ KEY = ["fx", "fy", "fz", "tb"]
 CHORD_SLACK_KM = 1e-6
 
 
-def _neighbour_offsets(side_km: float, max_km: float, time_reach: int) -> list[tuple[int, int, int, int]]:
-    """(dt, i, j, k) offsets to the cells after this one (in tuple order) that can hold a partner."""
+def _neighbour_offsets(df: DataFrame, side_km: float, max_km: float, time_reach: int) -> DataFrame:
+    """`df` with one row per offset (o_dt, o_i, o_j, o_k) to a later cell (in tuple order) that can
+    hold a partner: cubes whose nearest faces are within `max_km`, buckets within `time_reach`.
+
+    The offsets are numbered in mixed radix, so "later in tuple order" is "larger number", and they
+    come from one generated sequence rather than a literal array.
+    """
     r = math.ceil(max_km / side_km)
-    out = []
-    for dt in range(-time_reach, time_reach + 1):
-        for i in range(-r, r + 1):
-            for j in range(-r, r + 1):
-                for k in range(-r, r + 1):
-                    if (dt, i, j, k) <= (0, 0, 0, 0):
-                        continue
-                    gap = side_km * math.sqrt(sum(max(0, abs(d) - 1) ** 2 for d in (i, j, k)))
-                    if gap <= max_km:
-                        out.append((dt, i, j, k))
-    return out
+    w = 2 * r + 1
+    n = (2 * time_reach + 1) * w**3
+    code = F.col("_offset")
+    out = df.select("*", F.explode(F.sequence(F.lit((n - 1) // 2 + 1), F.lit(n - 1))).alias("_offset"))
+    out = out.select(
+        "*",
+        (F.floor(code / w**3) - time_reach).alias("o_dt"),
+        (F.pmod(F.floor(code / w**2), F.lit(w)) - r).alias("o_i"),
+        (F.pmod(F.floor(code / w), F.lit(w)) - r).alias("o_j"),
+        (F.pmod(code, F.lit(w)) - r).alias("o_k"),
+    )
+    gaps = [F.greatest(F.lit(0), F.abs(F.col(f"o_{d}")) - 1) for d in "ijk"]
+    return out.where(F.lit(side_km) * F.sqrt(sum(g * g for g in gaps)) <= max_km).drop("_offset")
 
 
 def _gap(lo: F.Column, hi: F.Column, other_lo: F.Column, other_hi: F.Column) -> F.Column:
@@ -137,17 +144,13 @@ def close_event_clusters(
     )
 
     # Step 2: candidate neighbour cells reachable from each cell's bounding box.
-    offsets = F.array(
-        *[F.struct(F.lit(dt).alias("dt"), F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-          for dt, i, j, k in _neighbour_offsets(side, max_km, time_reach)]
-    )
     a_cols = [F.col(c).alias(f"a_{c}") for c in cells.columns]
-    spread = cells.select(*a_cols, F.explode(offsets).alias("o")).select(
-        "*",
-        (F.col("a_fx") + F.col("o.i")).alias("fx"),
-        (F.col("a_fy") + F.col("o.j")).alias("fy"),
-        (F.col("a_fz") + F.col("o.k")).alias("fz"),
-        (F.col("a_tb") + F.col("o.dt")).alias("tb"),
+    spread = _neighbour_offsets(cells.select(*a_cols), side, max_km, time_reach).select(
+        *[f"a_{c}" for c in cells.columns],
+        (F.col("a_fx") + F.col("o_i")).alias("fx"),
+        (F.col("a_fy") + F.col("o_j")).alias("fy"),
+        (F.col("a_fz") + F.col("o_k")).alias("fz"),
+        (F.col("a_tb") + F.col("o_dt")).alias("tb"),
     )
     cube_gaps = [
         _gap(F.col(f"a_min{c}"), F.col(f"a_max{c}"), F.col(f"f{c}") * side, (F.col(f"f{c}") + 1) * side) for c in "xyz"
@@ -155,10 +158,12 @@ def close_event_clusters(
     bucket_gap = _gap(F.col("a_mint"), F.col("a_maxt"), F.col("tb") * width, (F.col("tb") + 1) * width - 1)
     spread = spread.where(
         (F.sqrt(sum(g * g for g in cube_gaps)) <= max_km + CHORD_SLACK_KM) & (bucket_gap <= max_us)
-    ).drop("o")
+    )
+    # Neither side has a size bound, and the exploded side is many times the cells, so the join
+    # shuffles both on the cell key and builds its hash table from the cells.
     b_cells = cells.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in cells.columns if c not in KEY])
     pairs = (
-        spread.join(b_cells, KEY)
+        spread.join(b_cells.hint("shuffle_hash"), KEY)
         .where(
             (_box_gap_km("a_", "b_") <= max_km + CHORD_SLACK_KM)
             & (_gap(F.col("a_mint"), F.col("a_maxt"), F.col("b_mint"), F.col("b_maxt")) <= max_us)
@@ -169,7 +174,8 @@ def close_event_clusters(
     rep_linked = (F.abs(F.col("a_rep.t") - F.col("b_rep.t")) <= max_us) & (
         haversine_km(F.col("a_rep.lat"), F.col("a_rep.lon"), F.col("b_rep.lat"), F.col("b_rep.lon")) <= max_km
     )
-    pairs = pairs.withColumn("rep_linked", rep_linked)
+    # Both the representative test and the event test read the pairs, so they are built once.
+    pairs = reliable_checkpoint(pairs.withColumn("rep_linked", rep_linked))
     rep_edges = pairs.where("rep_linked").select(F.col("a_rep.id").alias("src"), F.col("b_rep.id").alias("dst"))
 
     # Step 3: settle the remaining pairs from the events, chunk pair by chunk pair.

@@ -20,10 +20,11 @@ from quakecat.session import reliable_checkpoint
 MAX_ROUNDS = 200
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Undirected edge set stored once in each direction, without self loops or repeats."""
+def _both_ways(pairs: DataFrame, loops: bool = False) -> DataFrame:
+    """Undirected edge set stored once in each direction, without repeats (and self loops unless kept)."""
     flipped = pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    return pairs.unionByName(flipped).where(F.col("u") != F.col("v")).distinct()
+    both = pairs.unionByName(flipped)
+    return (both if loops else both.where(F.col("u") != F.col("v"))).distinct()
 
 
 def _large_star(d: DataFrame) -> DataFrame:
@@ -48,11 +49,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     `component` is the smallest node of the node's component in the column type's natural order
     (for strings, binary order). Nodes must be non-null; duplicate and self edges are allowed.
     """
-    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    # Nodes whose only edges are self loops form components of their own.
-    loops = pairs.where(F.col("u") == F.col("v")).select(F.col("u").alias("node")).distinct()
-    d = _both_ways(pairs)
-    d = reliable_checkpoint(d)
+    # Self loops stay in the first edge set only, so nodes that have nothing else keep a component.
+    d = reliable_checkpoint(_both_ways(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")), loops=True))
+    loops = d.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"))
     size = d.count()
     for _ in range(MAX_ROUNDS):
         nxt = reliable_checkpoint(_small_star(_large_star(d)))

@@ -1,12 +1,15 @@
 """Connected components and close-event clusters checked against brute force in Python."""
 
+import itertools
+import math
 import random
 
 import numpy as np
 import pytest
 
 from quakecat.operators.catalog_ops import newest_per_id
-from quakecat.operators.clusters import CLOSE_EVENT_CLUSTERS_SQL, close_event_clusters
+from quakecat.functions.geo import clique_cell_km
+from quakecat.operators.clusters import CLOSE_EVENT_CLUSTERS_SQL, _neighbour_offsets, close_event_clusters
 from quakecat.operators.components import connected_components
 from quakecat.operators.curate import curate
 from quakecat.plans import jobs
@@ -167,3 +170,17 @@ def test_clusters_of_random_points(spark):
     newest = newest_per_id(cat, ["id", "updated", "time", "latitude", "longitude"])
     expected = brute_clusters(events_of(newest))
     assert clusters_of(close_event_clusters(newest, chunk_points=16)) == expected
+
+
+@pytest.mark.parametrize("max_km,time_reach", [(50.0, 1), (50.0, 2), (100.0, 3)])
+def test_neighbour_offsets_match_enumeration(spark, max_km, time_reach):
+    side = clique_cell_km(max_km)
+    r = math.ceil(max_km / side)
+    expected = set()
+    for off in itertools.product(range(-time_reach, time_reach + 1), *[range(-r, r + 1)] * 3):
+        gap = side * math.sqrt(sum(max(0, abs(d) - 1) ** 2 for d in off[1:]))
+        if off > (0, 0, 0, 0) and gap <= max_km:
+            expected.add(off)
+    rows = _neighbour_offsets(spark.range(1), side, max_km, time_reach).collect()
+    assert {(x.o_dt, x.o_i, x.o_j, x.o_k) for x in rows} == expected
+    assert len(rows) == len(expected)
