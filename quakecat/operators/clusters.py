@@ -139,8 +139,14 @@ def close_event_clusters(
     pts = reliable_checkpoint(pts)
 
     bbox = [F.min(c).alias(f"min{c}") for c in ("x", "y", "z", "t")] + [F.max(c).alias(f"max{c}") for c in ("x", "y", "z", "t")]
+    # The cell table is small in bytes, so adaptive execution would coalesce it into very few
+    # partitions, yet each cell is copied to about ninety neighbours next. A fixed partition count
+    # keeps that copy spread over every task.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = reliable_checkpoint(
-        pts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "t", "lat", "lon")).alias("rep"), *bbox)
+        pts.groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "t", "lat", "lon")).alias("rep"), *bbox)
+        .repartition(parts, *KEY)
     )
 
     # Step 2: candidate neighbour cells reachable from each cell's bounding box.
