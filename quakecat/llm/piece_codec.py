@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.words import joined_values, split_words
+from quakecat.llm.words import WordMemory, joined_values, split_words
 
 _SPACE = "▁"
 #: White space before a word belongs to it.
@@ -34,7 +34,7 @@ class PieceCodec:
     Words between which no piece can reach are encoded once and remembered, `max_words` at most.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         self._model = model = SentencePieceProcessor(model_file=path)
@@ -48,9 +48,8 @@ class PieceCodec:
         self._inside = {p[k : k + 2] for p in self._id for k in range(len(p) - 1)}
         if any(_SPACE in p.lstrip(_SPACE) for p in self._id) or len(set(self._bytes)) < 256:
             raise ValueError(f"{path}: pieces have to end before white space, with a piece for each byte")
-        self._max_words = max_words
-        self._words: dict[str, bytes] = {}
-        self._segments: dict[str, bytes] = {}
+        self._words = WordMemory(lambda words: [self._word(w) for w in words], max_words)
+        self._segment = lru_cache(max_words)(self._encode_segment)
         self._stays_apart = lru_cache(500_000)(lambda a, b: self._merged(list(a + b)) == [x for x in (a, b) if x])
         self._text = [self._bytes_of(i) for i in range(size)]
         if model.encode(" a  b") != np.frombuffer(self.encode(" a  b"), "<u4").tolist():
@@ -100,25 +99,16 @@ class PieceCodec:
             path = {p: x for p, x in path.items() if p >= boundary}
             done = boundary
 
-    def _segment(self, text: str) -> bytes:
+    def _encode_segment(self, text: str) -> bytes:
         ids: list[int] = []
         for piece in self.stream(text):
             ids += [self._id[piece]] if piece in self._id else [self._bytes[b] for b in piece.encode("utf-8", "replace")]
         return np.array(ids, "<u4").tobytes()
 
-    def _learn(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         text = _SPACE + word if word[:1] != " " else word.replace(" ", _SPACE)
         cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self._inside]
-        found = []
-        for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True):
-            if (part := text[start:end]) not in self._segments:
-                self._segments[part] = self._segment(part)
-            found.append(self._segments[part])
-        if len(self._words) >= self._max_words:
-            self._words.clear()
-            self._segments.clear()
-        self._words[word] = ids = b"".join(found)
-        return ids
+        return b"".join(self._segment(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
@@ -129,15 +119,17 @@ class PieceCodec:
             words = [w if w.startswith("  ") or w == " " else w[1:] for w in _SPACED_WORDS.findall(" " + text)]
         else:
             words = text.split(" ")
-        known = self._words.get
-        return b"".join([known(w) or self._learn(w) for w in words])
+        different = list(dict.fromkeys(words))
+        return b"".join(map(dict(zip(different, self._words.of(different), strict=True)).__getitem__, words))
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """encode() of each text; every distinct word of texts without runs of spaces is looked up once."""
         spaced = pc.fill_null(pc.match_substring_regex(texts, f"^ |  | $|{_SPACE}"), False).to_numpy(zero_copy_only=False)
         plain, row = pc.if_else(pa.array(spaced), pa.scalar("", pa.string()), texts), 0
         for found in split_words(plain, lambda t: pc.split_pattern(t, " "), keep_empty=True):
-            ids = [(self._words.get(w) or self._learn(w)) if w else b"" for w in found.words]
+            ids = self._words.of([w or " " for w in found.words])
+            if "" in found.words:  # the place of a text with runs of spaces, which is encoded below
+                ids[found.words.index("")] = b""
             for whole in joined_values(found, ids):
                 yield self.encode(texts[row].as_py()) if spaced[row] else whole
                 row += 1

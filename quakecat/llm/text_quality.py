@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.words import Words, split_words
+from quakecat.llm.words import WordMemory, Words, split_words
 
 #: Hash buckets, length of a vector, lengths of character n-grams.
 BUCKETS, DIMS, GRAMS = 1 << 17, 16, (2, 3, 4)
 #: Labelled documents that a model is fitted on at most, half of them from each class where there are enough.
 MAX_TRAINING_DOCS = 4000
-#: Words whose scores a worker remembers at a time.
-_MAX_WORDS = 1_000_000
 
 
 #: Two marks count as words: one that opens every document, as so many words, so that a few words alone don't
@@ -146,17 +144,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = spread.value
 
-        class Scores(dict):
-            def __missing__(self, word: str) -> float:
-                if len(self) >= _MAX_WORDS:
-                    self.clear()
-                self[word] = value = own.word_score(word)
-                return value
-
-        known = Scores()
+        known = WordMemory(lambda words: [own.word_score(w) for w in words])
         for batch in batches:
             odds = [
-                own.log_odds(found, np.fromiter(map(known.__getitem__, found.words), float, len(found.words)))
+                own.log_odds(found, np.array(known.of(found.words), float))
                 for found in split_words(batch.column("_text"))
             ]
             chances = 1 / (1 + np.exp(-np.clip(np.concatenate([[], *odds]), -500, 500)))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from quakecat.llm.words import joined_values, split_words
+from quakecat.llm.words import WordMemory, joined_values, split_words
 
 #: Latin letters, then ASCII punctuation: the tokenizer always splits between the two.
 _LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -26,14 +26,14 @@ class WordEncoder:
     white space separates; others are refused. At most `max_words` words are remembered at a time.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._max_words = max_words
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._words = WordMemory(self._encode_words, max_words)
+        self._letters = WordMemory(self._encode_letters, max_words)
+        self._others = WordMemory(self._encode_all, max_words)
         vocabulary = self._tokenizer.get_vocab()
         self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._closes_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
@@ -55,28 +55,18 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self._words) + len(words) > self._max_words:
-            self._words.clear()
-            self._parts.clear()
-        split = {w: m.groups() for w in words if (m := _LETTERS_THEN_SIGNS.fullmatch(w))}
-        split = {w: (letters.lower(), signs) for w, (letters, signs) in split.items()}
-        parts = {p for pair in split.values() for p in pair} | (words - split.keys())
-        new = parts - self._parts.keys()
-        plain = list({letters for letters, _ in split.values()} & new)
-        others = list(new.difference(plain))
-        self._parts.update(zip(plain, self._encode_letters(plain), strict=True))
-        self._parts.update(zip(others, self._encode_all(others), strict=True))
-        known = self._parts
-        for w in words:
-            self._words[w] = known[split[w][0]] + known[split[w][1]] if w in split else known[w]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words share their letters and the signs behind them with many others, so each is encoded once."""
+        split = [(m[1].lower(), m[2]) if (m := _LETTERS_THEN_SIGNS.fullmatch(w)) else ("", w) for w in words]
+        letters, others = (list({pair[k] for pair in split} - {""}) for k in (0, 1))
+        first = dict(zip(letters, self._letters.of(letters), strict=True)) | {"": b""}
+        then = dict(zip(others, self._others.of(others), strict=True)) | {"": b""}
+        return [first[a] + then[b] for a, b in split]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
         for found in split_words(texts):
-            if new := set(found.words) - self._words.keys():
-                self._learn(new)
-            yield from joined_values(found, [self._words[w] for w in found.words])
+            yield from joined_values(found, self._words.of(found.words))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -44,6 +44,34 @@ def split_words(
         yield Words(ends, codes, words)
 
 
+class WordMemory[T]:
+    """What is known of words, for the `most` words that came up last in more than one portion of text.
+
+    Most different words occur once. A word is first kept among the new ones, which make room soon, and
+    stays for long only when it comes up again.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], list[T]], most: int = 400_000):
+        self._learn, self._most = learn, most
+        self._old: dict[str, T] = {}
+        self._new: dict[str, T] = {}
+
+    def of(self, words: list[str]) -> list[T]:
+        """The value of each of the different `words`; unknown ones are learned together."""
+        old, new = self._old, self._new
+        missing = set(words).difference(old)
+        again = missing & new.keys()
+        old.update({w: new.pop(w) for w in again})
+        if unknown := list(missing - again):
+            new.update(zip(unknown, self._learn(unknown), strict=True))
+        values = [old[w] if w in old else new[w] for w in words]
+        if len(old) > self._most:
+            self._old, self._new = {}, old
+        elif len(new) > self._most:
+            self._new = {}
+        return values
+
+
 def joined_values(found: Words, values: list[bytes]) -> Iterator[bytes]:
     """For each text the values of its words in a row; `values` has one for each of `found.words`."""
     sizes = np.array([len(v) for v in values], np.int64)[found.codes] if values else np.empty(0, np.int64)
