@@ -208,8 +208,13 @@ def attach_impacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_impacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current impact record per event; reports that name no event or an unknown one are stored apart."""
+    from quakecat.session import job_folder
+
     reports = table(spark, tables_dir, "impact_reports").distinct()
-    return impacts.latest_impacts(reports, features(spark, tables_dir).select("id"))
+    ids = features(spark, tables_dir).select("id")
+    impacts.quarantined_reports(reports, ids).write.parquet(f"{job_folder(spark, 'impacts')}/quarantine")
+    return impacts.latest_impacts(reports, ids)
 
 
 # Profiles --------------------------------------------------------------------------------------
@@ -286,6 +291,10 @@ def feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.audit_responses(_responses(spark, tables_dir))
 
 
+def feed_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_window_coverage(table(spark, tables_dir, "feed_plan"), _responses(spark, tables_dir))
+
+
 def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quarantine_bad_responses(_responses(spark, tables_dir))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if _exists(spark, path):
-        try:
-            return spark.read.schema(ddl).parquet(path)
-        except AnalysisException:
-            pass
+        return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
 
@@ -80,28 +76,30 @@ def load_archive_by_month(
 ) -> DataFrame:
     """Restartable monthly load into `root/catalog`, partitioned by year and month.
 
-    One pass curates every row and stages it by month window; then each month not yet recorded in
-    `root/completed` is copied from its staged partition (a pruned read) into its own `year=/month=`
-    folder of the catalog by a separate write job, so a month appears whole or not at all, and is
-    then recorded; a restart skips recorded months.
-    A month that fails is logged and the others go on. Rows outside every window go to
-    `root/no_month`. Returns the rows belonging to each window, plus a null window for the rest.
+    One pass curates the rows of all months not yet recorded in `root/completed` and stages them by
+    month; then each month is copied from its staged partition (a pruned read) into its own
+    `year=/month=` folder of the catalog by a separate write job, so a month appears whole or not at
+    all, and is then recorded; a restart skips recorded months before it curates anything.
+    When months fail, the others are still loaded, and an error then names the failed ones. Rows outside
+    every window go to `root/no_month`. Returns the stored rows of each window, plus a null window for the rest.
     """
     windows = feed.month_windows(spark, first_year, last_year)
-    curated = curate_flat(flatten_features(features))
-    month = F.trunc(F.col("time"), "month").cast("date")
-    in_range = (month >= F.lit(f"{first_year}-01-01").cast("date")) & (month <= F.lit(f"{last_year}-12-01").cast("date"))
-    staged_path = f"{root}/staging"
-    staged = curated.withColumn("window_start", F.when(in_range, month))
-    staged.write.mode("overwrite").partitionBy("window_start").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    staged.where(F.col("window_start").isNull()).select(*CATALOG_NAMES).write.mode("overwrite").parquet(f"{root}/no_month")
-
     completed_path = f"{root}/completed"
     done = {r[0] for r in _read_if_exists(spark, completed_path, "done boolean, window_start date").select("window_start").collect()}
     pending = [r[0] for r in windows.orderBy("window_start").collect() if r[0] not in done]
 
+    curated = curate_flat(flatten_features(features))
+    month = F.trunc(F.col("time"), "month").cast("date")
+    in_range = (month >= F.lit(f"{first_year}-01-01").cast("date")) & (month <= F.lit(f"{last_year}-12-01").cast("date"))
+    window = F.when(in_range, month)
+    outside = curated.where(window.isNull())
+    outside.select(*CATALOG_NAMES).write.mode("overwrite").parquet(f"{root}/no_month")
+    failed = []
+    if pending:
+        staged = curated.withColumn("window_start", window).where(F.col("window_start").isin(pending))
+        staged.write.mode("overwrite").partitionBy("window_start").parquet(f"{root}/staging")
+        staged = spark.read.schema(staged.schema).parquet(f"{root}/staging")
+
     def load_month(start) -> None:
         # Each month is its own write job into its own partition folder: the file committer makes
         # it visible only when complete, and months can run side by side.
@@ -114,36 +112,46 @@ def load_archive_by_month(
             marker.write.mode("overwrite").parquet(f"{completed_path}/window_start={start.isoformat()}")
         except Exception:
             log.exception("month %s failed; it stays pending", start)
+            failed.append(start)
 
     with ThreadPoolExecutor(max_workers=max_parallel_months) as pool:
         list(pool.map(load_month, pending))
+    if failed:
+        raise RuntimeError(f"months not loaded: {', '.join(f'{m:%Y-%m}' for m in sorted(failed))}; run the load again for these")
 
-    counts = staged.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    stored = _read_if_exists(spark, f"{root}/catalog", "id string, year int, month int")
+    counts = stored.groupBy(F.make_date("year", "month", F.lit(1)).alias("window_start")).agg(F.count(F.lit(1)).alias("rows_loaded"))
     per_window = windows.select("window_start").join(counts, "window_start", "left").select(
         "window_start", F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_loaded")
     )
-    return per_window.unionByName(counts.where(F.col("window_start").isNull()))
+    rest = spark.read.schema("id string").parquet(f"{root}/no_month").agg(F.count(F.lit(1)).alias("rows_loaded")).where("rows_loaded > 0")
+    return per_window.unionByName(rest.select(F.lit(None).cast("date").alias("window_start"), "rows_loaded"))
 
 
 def ingest_feed_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Whole feed load into `root`: audit, quarantine, archive, catalog append and request ledger.
+    """Whole feed load into `root`: audit, quarantine, archive and catalog rows of every request.
 
-    Requests already in `root/loaded` (the ledger, written last) or already present in the catalog
-    table (whose rows carry their request_id) are skipped, so a load stopped at any point and
-    restarted loads every request exactly once. Returns the catalog rows loaded under `root`.
+    Each run is a numbered batch that writes folders of its own and records itself in `root/done` last. A run
+    that was stopped left no such record, so the next one has the same number and replaces all it wrote:
+    every request is loaded exactly once, wherever a run stops. Bodies are parsed once, into
+    `root/responses`. Returns the catalog rows loaded under `root`; without any ok response there are none.
     """
-    loaded = _read_if_exists(spark, f"{root}/loaded", "request_id bigint").select("request_id")
-    in_table = _read_if_exists(spark, f"{root}/catalog", "request_id bigint").select("request_id")
-    todo = responses.join(loaded.unionByName(in_table).distinct(), "request_id", "left_anti")
-
-    feed.audit_responses(todo).write.mode("append").parquet(f"{root}/audit")
-    feed.quarantine_bad_responses(todo).write.mode("append").parquet(f"{root}/quarantine")
-    feed.features_as_json(todo).select("value").write.mode("append").option("compression", "gzip").text(f"{root}/archive")
-    curated = curate_flat(feed.parse_feed_features(todo), extra=("request_id",))
-    curated.write.mode("append").partitionBy("year").parquet(f"{root}/catalog")
-    todo.select("request_id").write.mode("append").parquet(f"{root}/loaded")
-
-    table = spark.read.parquet(f"{root}/catalog")
+    done = _read_if_exists(spark, f"{root}/done", "finished boolean, batch int").select("batch").distinct()
+    loaded = _read_if_exists(spark, f"{root}/responses", "request_id bigint, batch int").join(done, "batch", "left_semi")
+    todo = responses.join(loaded.select("request_id"), "request_id", "left_anti")
+    batch = f"batch={done.count()}"
+
+    read = feed.read_bodies(todo)
+    read.write.mode("overwrite").parquet(f"{root}/responses/{batch}")
+    read = spark.read.schema(read.schema).parquet(f"{root}/responses/{batch}")
+    feed.audit_responses(read).write.mode("overwrite").parquet(f"{root}/audit/{batch}")
+    feed.quarantine_bad_responses(read).write.mode("overwrite").parquet(f"{root}/quarantine/{batch}")
+    feed.features_as_json(read).select("value").write.mode("overwrite").option("compression", "gzip").text(f"{root}/archive/{batch}")
+    curated = curate_flat(feed.parse_feed_features(read), extra=("request_id",))
+    curated.write.mode("overwrite").partitionBy("year").parquet(f"{root}/catalog/{batch}")
+    spark.createDataFrame([(True,)], "finished boolean").coalesce(1).write.mode("overwrite").parquet(f"{root}/done/{batch}")
+
+    table = spark.read.schema(curated.schema).parquet(f"{root}/catalog")
     return table.select(*[F.col(n) for n in CATALOG_NAMES], "request_id")
 
 

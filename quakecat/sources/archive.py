@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakecat.schema import FEATURE_DDL
+from quakecat.sources.feed import feature_values, parse_feature
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -23,3 +25,8 @@ def read_archive(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     `multiline=True` reads one indented JSON array of features per file.
     """
     return spark.read.schema(FEATURE_DDL).option("multiLine", multiline).json(path)
+
+
+def read_archive_flat(spark: SparkSession, path: str) -> DataFrame:
+    """The 26 raw columns of every feature in a JSON Lines archive, with numbers sent as strings read as numbers."""
+    return spark.read.text(path).select(parse_feature(F.col("value")).alias("f")).select(*feature_values(F.col("f"))[:-1])

@@ -1,8 +1,8 @@
 """The GeoJSON feed: request windows, logged responses, their audit and the features they carry.
 
-Response bodies are parsed once into Spark's VARIANT type: invalid JSON becomes null, a missing or
-non-array `features` member becomes null, and typed extraction casts numbers sent as strings
-("4.7") like real numbers. All of it runs JVM-side inside whole-stage code generation.
+A response body is read only as far as its features, each kept as its own JSON text, so a body may be
+of any size. Each feature is then parsed into Spark's VARIANT type, whose typed extraction casts numbers
+sent as strings ("4.7") like real numbers. All of it runs JVM-side.
 """
 
 from __future__ import annotations
@@ -27,24 +27,39 @@ def month_windows(spark: SparkSession, first_year: int = 2020, last_year: int =
     )
 
 
-def _features_array(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$.features", "array<variant>")
+def read_bodies(responses: DataFrame) -> DataFrame:
+    """Logged responses with their body replaced by what it holds.
+
+    Adds features (the JSON text of each, null unless the body is an object with an array of them),
+    fault (`invalid_json` or `no_features`, else null) and body_chars. Frames that already have these
+    columns come back as they are, so a stored copy spares parsing the bodies again.
+    """
+    if "features" in responses.columns:
+        return responses
+    corrupt = {"columnNameOfCorruptRecord": "_corrupt"}
+    body = F.col("body")
+    listed = F.from_json(body, "features array<string>, _corrupt string", corrupt)
+    features = F.when(listed["_corrupt"].isNull(), listed["features"])
+    # Any other JSON is readable as an object with some member, or small enough to parse whole.
+    readable = F.from_json(body, "features string, _corrupt string", corrupt)["_corrupt"].isNull() & body.isNotNull()
+    fault = F.when(features.isNotNull(), F.lit(None)).when(readable | F.try_parse_json(body).isNotNull(), "no_features").otherwise("invalid_json")
+    return responses.withColumns({"features": features, "fault": fault.cast("string"), "body_chars": F.length(body)}).drop("body")
 
 
-def audit_responses(responses: DataFrame) -> DataFrame:
+def audit_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Status of every logged request: ok, unparseable, http_error or transport_error.
 
     records counts the features of ok bodies and truncated marks ok bodies that hit the row limit.
+    The columns in `keep` are carried along.
     """
-    features = _features_array(F.col("body"))
     status = (
         F.when(F.col("http_status").isNull(), "transport_error")
         .when(F.col("http_status") != 200, "http_error")
-        .when(features.isNotNull(), "ok")
+        .when(F.col("features").isNotNull(), "ok")
         .otherwise("unparseable")
     )
-    audited = responses.withColumn("status", status).withColumn(
-        "records", F.when(F.col("status") == "ok", F.size(features)).cast("int")
+    audited = read_bodies(responses).withColumn("status", status).withColumn(
+        "records", F.when(F.col("status") == "ok", F.size("features")).cast("int")
     )
     return audited.select(
         "request_id",
@@ -55,27 +70,38 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         "status",
         "records",
         F.when(F.col("status") == "ok", F.col("records") == F.col("row_limit")).alias("truncated"),
+        *keep,
     )
 
 
 def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
     """Responses that report success but whose body is not a feature collection, with the reason."""
-    parsed = F.try_parse_json(F.col("body"))
-    features = F.try_variant_get(parsed, "$.features", "array<variant>")
-    return responses.where((F.col("http_status") == 200) & features.isNull()).select(
-        "request_id",
-        "window_start",
-        "fetched_at",
-        F.when(parsed.isNull(), "invalid_json").otherwise("no_features").alias("reason"),
-        F.length("body").alias("body_chars"),
+    return (
+        read_bodies(responses)
+        .where((F.col("http_status") == 200) & F.col("features").isNull())
+        .select("request_id", "window_start", "fetched_at", F.col("fault").alias("reason"), "body_chars")
     )
 
 
+def feed_window_coverage(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per month the planned windows, how many of them were requested, and how many have a complete response.
+
+    Repeated plans and fetches of a window count once, and windows that were never planned don't count.
+    """
+    ok = (F.col("status") == "ok") & ~F.col("truncated")
+    fetched = audit_responses(responses).groupBy("window_start").agg(F.max(F.coalesce(ok, F.lit(False))).alias("complete"))
+    planned = plan.select("window_start").distinct().join(fetched, "window_start", "left")
+    months = planned.groupBy(F.trunc(utc_date(F.col("window_start")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("windows_planned"),
+        F.count("complete").alias("windows_requested"),
+        F.count_if("complete").alias("windows_complete"),
+    )
+    return months.withColumn("coverage", F.col("windows_complete") / F.col("windows_planned"))
+
+
 def windows_to_refetch(responses: DataFrame) -> DataFrame:
     """Requested windows still lacking an ok, untruncated response, with their last attempt."""
-    audited = audit_responses(responses).join(
-        responses.select("request_id", "window_end"), "request_id"
-    )
+    audited = audit_responses(responses, keep=("window_end",))
     complete = F.max((F.col("status") == "ok") & ~F.col("truncated")).alias("complete")
     last = F.max(F.struct("fetched_at", "request_id", "status")).alias("last")
     any_trunc = F.coalesce(F.max((F.col("status") == "ok") & F.col("truncated")), F.lit(False))
@@ -100,7 +126,7 @@ def windows_to_refetch(responses: DataFrame) -> DataFrame:
 def feed_latency_daily(responses: DataFrame) -> DataFrame:
     """Per UTC date of window_start: windows, windows loaded, requests, retries, failures and the
     delay from window end to the first good response."""
-    audited = audit_responses(responses).join(responses.select("request_id", "window_end"), "request_id")
+    audited = audit_responses(responses, keep=("window_end",))
     ok = F.col("status") == "ok"
     per_window = audited.groupBy("window_start").agg(
         F.max("window_end").alias("window_end"),
@@ -124,34 +150,37 @@ def feed_latency_daily(responses: DataFrame) -> DataFrame:
     )
 
 
+def feature_values(feature: Column) -> list[Column]:
+    """The 26 raw columns and the alert of a feature given as a VARIANT."""
+    cols = [F.try_variant_get(feature, "$.id", "string").alias("id")]
+    for name, typ in RAW_COLUMNS[1:23]:
+        cols.append(F.try_variant_get(feature, f"$.properties.{name}", typ).alias(name))
+    for i, (name, typ) in enumerate(RAW_COLUMNS[23:]):
+        cols.append(F.try_variant_get(feature, f"$.geometry.coordinates[{i}]", typ).alias(name))
+    return [*cols, F.try_variant_get(feature, "$.properties.alert", "string").alias("alert")]
+
+
+def parse_feature(text: Column) -> Column:
+    """A feature's JSON text as a VARIANT. Where a member is repeated, its last value counts."""
+    members = ", ".join(f"{name}: string" for name, _ in RAW_COLUMNS[1:23])
+    known = f"id string, properties struct<{members}, alert: string>, geometry struct<coordinates: array<string>>"
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, known))))
+
+
 def parse_feed_features(responses: DataFrame, keep: tuple[str, ...] = ("request_id",), keep_alert: bool = False) -> DataFrame:
     """The 26 raw columns of every feature of every ok response body, plus the columns in `keep`.
 
     Numbers sent as strings count as numbers; missing keys, a null geometry or a short coordinate
     list give nulls. Bodies that are not feature collections give no rows.
     """
-    features = _features_array(F.col("body"))
-    exploded = responses.where((F.col("http_status") == 200) & features.isNotNull()).select(
-        *keep, F.explode(features).alias("f")
-    )
-    f = F.col("f")
-    cols = [F.try_variant_get(f, "$.id", "string").alias("id")]
-    for name, typ in RAW_COLUMNS[1:23]:
-        cols.append(F.try_variant_get(f, f"$.properties.{name}", typ).alias(name))
-    for i, (name, typ) in enumerate(RAW_COLUMNS[23:]):
-        cols.append(F.try_variant_get(f, f"$.geometry.coordinates[{i}]", typ).alias(name))
-    if keep_alert:
-        cols.append(F.try_variant_get(f, "$.properties.alert", "string").alias("alert"))
-    return exploded.select(*cols, *keep)
+    exploded = read_bodies(responses).where(F.col("http_status") == 200).select(*keep, F.explode("features").alias("text"))
+    values = feature_values(F.col("f"))
+    return exploded.select(*keep, parse_feature(F.col("text")).alias("f")).select(*(values if keep_alert else values[:-1]), *keep)
 
 
 def features_as_json(responses: DataFrame) -> DataFrame:
     """Each feature of each ok body as its JSON text (a lossless archive line) with its request_id."""
-    features = _features_array(F.col("body"))
-    exploded = responses.where((F.col("http_status") == 200) & features.isNotNull()).select(
-        "request_id", F.explode(features).alias("f")
-    )
-    return exploded.select("request_id", F.to_json("f").alias("value"))
+    return read_bodies(responses).where(F.col("http_status") == 200).select("request_id", F.explode("features").alias("value"))
 
 
 # Reference SQL (DuckDB) for the audit of logged responses.
@@ -181,6 +210,19 @@ WHERE http_status = 200 AND NOT coalesce(CASE WHEN json_valid(body) THEN json_ty
   AND json_type(body, '$.features') = 'ARRAY' END, false)
 """
 
+# Reference SQL (DuckDB) for the monthly share of planned windows with a complete response.
+FEED_WINDOW_COVERAGE_SQL = (
+    "WITH audited AS ("
+    + FEED_AUDIT_SQL
+    + """), fetched AS (
+  SELECT window_start, bool_or(coalesce(status = 'ok' AND NOT truncated, false)) AS complete FROM audited GROUP BY 1)
+SELECT CAST(date_trunc('month', timezone('UTC', window_start)) AS DATE) AS month, count(*) AS windows_planned,
+  count(complete) AS windows_requested, count(*) FILTER (WHERE complete) AS windows_complete,
+  count(*) FILTER (WHERE complete) / count(*) AS coverage
+FROM (SELECT DISTINCT window_start FROM feed_plan) LEFT JOIN fetched USING (window_start) GROUP BY 1
+"""
+)
+
 _AUDITED_CTE = (
     "WITH audited AS (SELECT a.*, r.window_end FROM ("
     + FEED_AUDIT_SQL

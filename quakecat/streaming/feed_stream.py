@@ -30,8 +30,15 @@ def _prepare(spark: SparkSession) -> None:
 def response_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """Logged responses arriving as Parquet files in the folder `source` (only files whose name
-    matches `pattern`, when given) as a stream; new files are picked up in arrival order."""
+    """Logged responses arriving as Parquet files in the folder `source`, as a stream in arrival order.
+
+    With `pattern`, only the table of that name in the folder: one file, or a folder of part files.
+    """
+    if pattern:
+        # A table is one file or a folder of part files; the stream reads the folder that holds the files.
+        whole = f"{source.rstrip('/')}/{pattern}"
+        if any(not name.endswith(f"/{pattern}") for name in spark.read.parquet(whole).inputFiles()):
+            source, pattern = whole, None
     batch_reader = spark.read
     reader = spark.readStream
     if pattern:
@@ -77,7 +84,7 @@ def stream_feed_ingest(
     ]
     for q in queries:
         _run(q)
-    return spark.read.parquet(f"{root}/catalog").select(*CATALOG_NAMES)
+    return spark.read.schema(versions.schema).parquet(f"{root}/catalog").select(*CATALOG_NAMES)
 
 
 def stream_daily_counts(
@@ -155,4 +162,4 @@ def stream_magnitude_revisions(
         .option("checkpointLocation", f"{root}/_checkpoints/fed_versions").trigger(availableNow=True).start()
     )
     known = catalog.where(F.col("updated").isNotNull()).select("id", "updated", "magnitude")
-    return magnitude_revisions(known.unionByName(spark.read.parquet(path)), min_change)
+    return magnitude_revisions(known.unionByName(spark.read.schema(fed_versions.schema).parquet(path)), min_change)

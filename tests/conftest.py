@@ -6,7 +6,7 @@ import pytest
 
 from quakecat.session import build_session
 
-SEISMIC_TABLES = ["quake_features", "feed_responses", "impact_reports", "dashboard_selections"]
+SEISMIC_TABLES = ["quake_features", "feed_responses", "impact_reports", "dashboard_selections", "feed_plan"]
 
 
 @pytest.fixture(scope="session")

@@ -5,12 +5,14 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quakecat.operators.curate import curate_flat
 from quakecat.plans import loads
 from quakecat.plans.tables import catalog, features, table
-from quakecat.sources import feed
+from quakecat.sources import archive, feed
 from quakecat.streaming import feed_stream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -124,3 +126,74 @@ def test_stream_ingest_survives_restart(spark, data_dir, scratch):
 
     rev = feed_stream.stream_magnitude_revisions(spark, src, catalog(spark, f"{data_dir}/sf0.001"), f"{scratch}/rev", files_per_batch=3)
     assert rev.where(F.abs("change") < 0.3 - 1e-9).count() == 0
+
+
+def body_frame(spark, bodies):
+    rows = [(i, T0, T0 + dt.timedelta(minutes=10), 10_000, T0, 1, 200, b) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(
+        rows,
+        "request_id bigint, window_start timestamp, window_end timestamp, row_limit int, fetched_at timestamp, attempt int, "
+        "http_status int, body string",
+    )
+
+
+def test_large_bodies_and_repeated_members(spark):
+    # Made-up bodies: a large one (built by Spark), one with a repeated member, and kinds of unreadable ones.
+    twice = '{"features":[{"id":"x","id":"y","properties":{"mag":1,"mag":5.5}}],"features":[{"id":"x","id":"z","properties":{"mag":1,"mag":5.5}}]}'
+    small = body_frame(spark, [twice, '{"features":"x"}', "[]", "5", '{"features":[{"id"', None, "{}"])
+    large = body_frame(spark, [""]).withColumns({
+        "request_id": F.lit(100).cast("bigint"),
+        "body": F.concat(F.lit('{"features":['), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(70)), lambda i: F.concat(
+            F.lit('{"id":"big'), i.cast("string"), F.lit('","properties":{"mag":5.1,"title":"'), F.repeat(F.lit("x"), 300_000), F.lit('"}}'))), ","), F.lit("]}")),
+    })
+    status = {r.request_id: (r.status, r.records) for r in feed.audit_responses(small.unionByName(large)).collect()}
+    assert status[0] == ("ok", 1) and status[100] == ("ok", 70) and {status[i][0] for i in range(1, 7)} == {"unparseable"}
+    reasons = {r.request_id: r.reason for r in feed.quarantine_bad_responses(small).collect()}
+    assert reasons == {1: "no_features", 2: "no_features", 3: "no_features", 4: "invalid_json", 5: "invalid_json", 6: "no_features"}
+    parsed = feed.parse_feed_features(small.unionByName(large)).select("id", "mag").collect()
+    assert ("z", 5.5) in [tuple(r) for r in parsed] and sum(r.mag == 5.1 for r in parsed) == 70
+
+@pytest.mark.parametrize("stop_at", ["audit_responses", "quarantine_bad_responses", "features_as_json", "parse_feed_features"])
+def test_ingest_stopped_anywhere_ends_like_an_uninterrupted_one(spark, data_dir, scratch, monkeypatch, stop_at):
+    responses = table(spark, f"{data_dir}/sf0.001", "feed_responses")
+
+    def stop(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(feed, stop_at, stop)
+        loads.ingest_feed_responses(spark, responses, scratch)
+    assert loads.ingest_feed_responses(spark, responses, scratch).count() == feed.parse_feed_features(responses).count()
+    loads.ingest_feed_responses(spark, responses, scratch)
+    assert spark.read.parquet(f"{scratch}/audit").count() == responses.count()
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == feed.quarantine_bad_responses(responses).count()
+    lines = archive.read_archive_flat(spark, f"{scratch}/archive")
+    assert lines.where("mag is not null").count() == feed.parse_feed_features(responses).where("mag is not null").count()
+
+
+def test_ingest_without_any_good_response(spark, scratch):
+    assert loads.ingest_feed_responses(spark, responses_df(spark).where("http_status is null"), scratch).count() == 0
+
+
+def test_monthly_load_names_failed_months(spark, data_dir, scratch, monkeypatch):
+    feats = features(spark, f"{data_dir}/sf0.001")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="2021-03"):
+        m.setattr(loads.log, "exception", lambda *a: None)
+        write = DataFrameWriter.parquet
+
+        def failing(self, path, *args, **kwargs):
+            if path.endswith("year=2021/month=3"):
+                raise OSError("made-up failure")
+            return write(self, path, *args, **kwargs)
+
+        m.setattr(DataFrameWriter, "parquet", failing)
+        loads.load_archive_by_month(spark, feats, scratch)
+    assert loads.load_archive_by_month(spark, feats, scratch).agg(F.sum("rows_loaded")).first()[0] == feats.count()
+
+
+def test_streams_read_tables_of_one_or_many_files(spark, data_dir, scratch):
+    split_into_files(f"{data_dir}/sf0.001/feed_responses.parquet", f"{scratch}/in/feed_responses.parquet", 3)
+    name = "feed_responses.parquet"
+    many = feed_stream.stream_daily_counts(spark, f"{scratch}/in", f"{scratch}/many", pattern=name)
+    one = feed_stream.stream_daily_counts(spark, f"{data_dir}/sf0.001", f"{scratch}/one", pattern=name)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect())) and one.count() > 0
