@@ -21,6 +21,8 @@ from quakecat.llm.word_tokens import word_encoder
 from quakecat.operators.sequence import with_global_position
 from quakecat.session import reliable_checkpoint
 
+#: Ids that a task holds before it passes their rows on.
+_BYTES_AT_ONCE = 4 << 20
 #: One combination of piece lengths that share a sequence, and the number of such sequences.
 Pattern = tuple[tuple[int, ...], int]
 
@@ -105,6 +107,14 @@ def packing_plan(histogram: dict[int, int], window: int) -> list[Pattern]:
     return plan
 
 
+def _piece_rows(ids: pa.Array, found: list[tuple[int, int, bytes, int]], id_col: str) -> pa.RecordBatch:
+    """Rows for pieces given as (row of the document, start, ids, tokens of the document)."""
+    rows, starts, pieces, totals = ([piece[k] for piece in found] for k in range(4))
+    start, length, total = (pa.array(x, pa.int64()) for x in (starts, [len(p) // 4 for p in pieces], totals))
+    columns = [ids.take(pa.array(rows, pa.int64())), start, length, pa.array(pieces, pa.binary()), total]
+    return pa.RecordBatch.from_arrays(columns, [id_col, "start", "length", "ids", "doc_tokens"])
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int | None = 1, id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -119,23 +129,15 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            ids = batch.column(0)
-            docs_at, starts, pieces, totals = [], [], [], []
+            ids, found, held = batch.column(0), [], 0
+
             for row, data in enumerate(encoder.encode(batch.column(1))):
                 data += end
-                for start in range(0, len(data), 4 * window):
-                    docs_at.append(row)
-                    starts.append(start // 4)
-                    pieces.append(data[start : start + 4 * window])
-                    totals.append(len(data) // 4)
-            columns = [
-                ids.take(pa.array(docs_at, pa.int64())),
-                pa.array(starts, pa.int64()),
-                pa.array([len(p) // 4 for p in pieces], pa.int64()),
-                pa.array(pieces, pa.binary()),
-                pa.array(totals, pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "start", "length", "ids", "doc_tokens"])
+                found += [(row, k // 4, data[k : k + 4 * window], len(data) // 4) for k in range(0, len(data), 4 * window)]
+                held += len(data)
+                if held >= _BYTES_AT_ONCE or row == batch.num_rows - 1:
+                    yield _piece_rows(ids, found, id_col)
+                    found, held = [], 0
 
     kind = dict(docs.dtypes)[id_col]
     schema = f"`{id_col}` {kind}, start long, length long, ids binary, doc_tokens long"

@@ -34,7 +34,7 @@ class PieceCodec:
     Words between which no piece can reach are encoded once and remembered, `max_words` at most.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         from sentencepiece import SentencePieceProcessor
 
         self._model = model = SentencePieceProcessor(model_file=path)

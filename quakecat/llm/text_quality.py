@@ -33,15 +33,15 @@ MAX_TRAINING_DOCS = 4000
 OPENING, OPENING_WORDS, AGAIN = " opening", 5, " again"
 
 
-@lru_cache(200_000)
-def word_features(word: str) -> list[int]:
+def word_features(word: str) -> np.ndarray:
     """Buckets of a word and of the character n-grams of `<word>`; long words keep all their n-grams."""
     marked = f"<{word}>"
     grams = {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
     grams.discard(marked)
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in (f"={word}", *sorted(grams))]
+    return np.array([zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in (f"={word}", *grams)], np.int32)
 
 
+_frequent_features = lru_cache(50_000)(word_features)
 _SPACE = re.compile("[\\x20\\x09-\\x0D]+")
 
 
@@ -50,7 +50,7 @@ def _document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     given = [w for w in _SPACE.split(text or "") if w]
     given += [OPENING] * OPENING_WORDS + [AGAIN] * sum(map(eq, given, given[1:]))
     words, counts = np.unique(np.array(given, dtype=object), return_counts=True)
-    found = [word_features(w) for w in words]
+    found = [_frequent_features(w) for w in words]
     sizes = np.array([len(f) for f in found])
     weights = np.bincount(np.concatenate(found), np.repeat(counts / sizes / counts.sum(), sizes), BUCKETS)
     used = np.flatnonzero(weights)

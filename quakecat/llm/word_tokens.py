@@ -26,7 +26,7 @@ class WordEncoder:
     white space separates; others are refused. At most `max_words` words are remembered at a time.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

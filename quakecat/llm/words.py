@@ -20,7 +20,7 @@ class Words:
 
 
 def split_words(
-    texts: pa.Array, split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace, keep_empty: bool = False, at_once: int = 16 << 20
+    texts: pa.Array, split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace, keep_empty: bool = False, at_once: int = 8 << 20
 ) -> Iterator[Words]:
     """Words between ASCII white space, or as `split` gives them, for about `at_once` bytes of texts at a time.
 
@@ -51,7 +51,7 @@ class WordMemory[T]:
     stays for long only when it comes up again.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list[T]], most: int = 400_000):
+    def __init__(self, learn: Callable[[list[str]], list[T]], most: int = 150_000):
         self._learn, self._most = learn, most
         self._old: dict[str, T] = {}
         self._new: dict[str, T] = {}
