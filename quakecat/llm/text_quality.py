@@ -12,7 +12,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from operator import eq
 
 import numpy as np
@@ -33,15 +32,28 @@ MAX_TRAINING_DOCS = 4000
 OPENING, OPENING_WORDS, AGAIN = " opening", 5, " again"
 
 
-def word_features(word: str) -> np.ndarray:
-    """Buckets of a word and of the character n-grams of `<word>`; long words keep all their n-grams."""
-    marked = f"<{word}>"
-    grams = {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
-    grams.discard(marked)
-    return np.array([zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in (f"={word}", *grams)], np.int32)
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words and of the byte n-grams of each `<word>`, and the word that each belongs to.
+
+    Long words keep all their n-grams. The words are hashed together, position by position.
+    """
+    marked = [f"<{w}>".encode("utf-8", "surrogatepass") for w in words]
+    data = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint32)
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))  # bytes from here to the word's end
+    buckets, owners = [np.fromiter(map(zlib.crc32, marked), np.uint32, len(marked)) % BUCKETS], [np.arange(len(words))]
+    mixed = np.zeros(len(data), np.uint32)
+    for n in range(1, max(GRAMS) + 1):
+        mixed = mixed[: len(data) - n + 1] * np.uint32(0x01000193) + data[n - 1 :] + np.uint32(n)
+        if n in GRAMS:
+            inside = left[: len(mixed)] >= n
+            hashed = mixed[inside] * np.uint32(0x9E3779B1)
+            buckets.append((hashed ^ (hashed >> np.uint32(15))) % BUCKETS)
+            owners.append(owner[: len(mixed)][inside])
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
-_frequent_features = lru_cache(50_000)(word_features)
 _SPACE = re.compile("[\\x20\\x09-\\x0D]+")
 
 
@@ -50,9 +62,9 @@ def _document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     given = [w for w in _SPACE.split(text or "") if w]
     given += [OPENING] * OPENING_WORDS + [AGAIN] * sum(map(eq, given, given[1:]))
     words, counts = np.unique(np.array(given, dtype=object), return_counts=True)
-    found = [_frequent_features(w) for w in words]
-    sizes = np.array([len(f) for f in found])
-    weights = np.bincount(np.concatenate(found), np.repeat(counts / sizes / counts.sum(), sizes), BUCKETS)
+    buckets, owner = word_features(words.tolist())
+    share = counts / counts.sum() / np.bincount(owner, minlength=len(words))
+    weights = np.bincount(buckets, share[owner], BUCKETS)
     used = np.flatnonzero(weights)
     return used.astype(np.int32), weights[used].astype(np.float32)
 
@@ -64,16 +76,19 @@ class QualityModel:
     evidence: np.ndarray
     bias: float
 
-    def word_score(self, word: str) -> float:
-        return float(self.evidence[word_features(word)].mean())
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The mean evidence of each word's buckets."""
+        buckets, owner = word_features(words)
+        return np.bincount(owner, self.evidence[buckets], len(words)) / np.bincount(owner, minlength=len(words))
 
     def log_odds(self, found: Words, scores: np.ndarray) -> np.ndarray:
-        """Of class 1 against class 0 for each text of `found`; `scores` has the word_score of each word."""
+        """Of class 1 against class 0 for each text of `found`; `scores` has those of its words."""
         before = np.concatenate([[0.0], np.cumsum(scores[found.codes])])
         repeats = np.concatenate([[0, 0], np.cumsum(found.codes[1:] == found.codes[:-1])])[: len(found.codes) + 1]
         start, end = found.ends[:-1], found.ends[1:]
         again = np.where(end > start, repeats[end] - repeats[np.minimum(start + 1, end)], 0)
-        total = before[end] - before[start] + OPENING_WORDS * self.word_score(OPENING) + again * self.word_score(AGAIN)
+        opening, repeated = self.word_scores([OPENING, AGAIN])
+        total = before[end] - before[start] + OPENING_WORDS * opening + again * repeated
         return self.bias + total / (end - start + OPENING_WORDS + again)
 
 
@@ -144,7 +159,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = spread.value
 
-        known = WordMemory(lambda words: [own.word_score(w) for w in words])
+        known = WordMemory(lambda words: own.word_scores(words).tolist())
         for batch in batches:
             odds = [
                 own.log_odds(found, np.array(known.of(found.words), float))
