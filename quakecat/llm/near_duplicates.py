@@ -3,17 +3,18 @@
 Documents with equal shingle sets become one class first, so thousands of copies cost one signature.
 Classes that agree in all minima of a band share a bucket. A bucket is never expanded into its pairs:
 every member is compared with the bucket's smallest class, and verified links join into components.
-Only members of one bucket that are still in different components are then compared with each other,
-which makes the result as complete as comparing all members would.
+Members of buckets with one centre that are still in different components are then compared in blocks:
+those outside the largest component are held against all, and only links that join components leave a
+task. That makes the result as complete as comparing all members would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,8 +29,12 @@ BANDS, ROWS = 30, 5
 MARGIN = 0.165
 #: Members compared with one bucket centre in a row before its shingle set is read again elsewhere.
 MEMBERS_PER_CENTRE = 500
+#: Shingles, and likewise bytes of signatures, that one side of a block of open members holds.
+BLOCK_SHINGLES, BLOCK_BYTES = 2_000_000, 16_000_000
 #: At most so many rows of four numbers are broadcast, about 20 MB.
 BROADCAST_ROWS = 500_000
+#: First and second ids of pairs.
+Pairs = tuple[Sequence[int], Sequence[int]]
 
 
 def _signatures(docs: DataFrame, id_col: str, text: str, shingle_words: int) -> DataFrame:
@@ -62,24 +67,26 @@ def _signatures(docs: DataFrame, id_col: str, text: str, shingle_words: int) ->
     return docs.select(F.col(id_col).cast("long"), F.col(text).cast("string")).mapInArrow(signed, schema)
 
 
-def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def _agreeing(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """The distinct pairs (a, b) whose signatures agree in at least the share `least` of their minima."""
-    a = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa"), F.col("n_shingles").alias("na"))
-    b = classes.select(F.col("id").alias("b"), F.col("signature").alias("sb"), F.col("n_shingles").alias("nb"))
+    a = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
+    b = classes.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
 
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sa", "sb")
-            )
+            left, right = (_signature_rows(batch.column(c)) for c in ("sa", "sb"))
             keep = (left == right).mean(axis=1) >= least
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return pairs.join(a, "a").join(b, "b").select("a", "b", "sa", "sb").mapInArrow(agreeing, "a long, b long")
 
 
+def _signature_rows(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of at least `percent` in a hundred.
 
@@ -117,6 +124,127 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return reliable_checkpoint(ordered.select("a", "b", "text").mapInArrow(compared, "a long, b long"))
 
 
+def _in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Members (a, b, component) of each centre a dealt into blocks in which all undecided pairs meet.
+
+    Two members in different components can't both be in the largest one, so only members outside it are
+    `asking`. Each side of a block weighs about `most`, however large a group is. Every member is in a block
+    once for each portion of those that ask, which once more are in all blocks of their portion.
+    """
+    sizes = members.groupBy("a", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    groups = sizes.groupBy("a").agg(
+        F.max(F.struct("n", "component", "weight")).alias("top"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("parts")
+    )
+    groups = groups.where("parts > 1").select(
+        "a",
+        F.col("top.component").alias("largest"),
+        F.floor(F.col("weight") / most).alias("last_row"),
+        F.floor((F.col("weight") - F.col("top.weight")) / most).alias("last_column"),
+    )
+    dealt = members.join(groups, "a")
+    place = F.xxhash64("b")
+    row, column = F.pmod(place, F.col("last_row") + 1), F.pmod(place, F.col("last_column") + 1)
+    zero = F.lit(0).cast("long")
+    own = ["a", "b", "component"]
+    columns, rows = (F.explode(F.sequence(zero, F.col(last))) for last in ("last_column", "last_row"))
+    asked = dealt.select(*own, row.alias("row"), columns.alias("column"), F.lit(False).alias("asking"))
+    asking = dealt.where("component <> largest").select(*own, rows.alias("row"), column.alias("column"), F.lit(True).alias("asking"))
+    return asked.unionByName(asking)
+
+
+def _by_block(blocks: DataFrame, value: str, read: Callable[[pa.Array], Iterable], compare: Callable[..., Pairs]) -> DataFrame:
+    """Pairs (a, b) that `compare` finds in each block, given its centre and its members' ids, components, roles and values.
+
+    `read` turns a batch of the column `value` into values, one at a time.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, ([], [], [], [])
+
+        def found() -> pa.RecordBatch:
+            ids, components, asking, values = held
+            pairs = compare(at[0], np.array(ids, np.int64), np.array(components, np.int64), np.array(asking, bool), values)
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs], ["a", "b"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in ("a", "row", "column")), strict=True)
+            rows = zip(*(batch.column(c).to_pylist() for c in ("b", "component", "asking")), read(batch.column(value)), strict=True)
+            for key, row in zip(keys, rows, strict=True):
+                if key != at:
+                    if at:
+                        yield found()
+                    at, held = key, ([], [], [], [])
+                for column, x in zip(held, row, strict=True):
+                    column.append(x)
+        if at:
+            yield found()
+
+    ordered = blocks.repartition("a", "row", "column").sortWithinPartitions("a", "row", "column")
+    return ordered.select("a", "row", "column", "b", "component", "asking", value).mapInArrow(compared, "a long, b long")
+
+
+def _alike_members(least: float) -> Callable[..., Pairs]:
+    """Finds members whose signature agrees with that of one in another component, each paired with the centre."""
+
+    def compare(centre: int, ids: np.ndarray, components: np.ndarray, asking: np.ndarray, signatures: list[bytes]) -> Pairs:
+        rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), -1)
+        alike, others = np.zeros(len(ids), bool), np.flatnonzero(~asking)
+        theirs, needed = rows[others], least * rows.shape[1]
+        for k in np.flatnonzero(asking):
+            agree = (np.count_nonzero(theirs == rows[k], axis=1) >= needed) & (components[others] != components[k])
+            alike[others[agree]] = True
+            alike[k] = agree.any()
+        members = np.unique(ids[alike])
+        return [centre] * len(members), members
+
+    return compare
+
+
+def _joining_links(percent: int) -> Callable[..., Pairs]:
+    """Finds verified links between different components, as many as it takes to join all that are linked."""
+
+    def compare(centre: int, ids: np.ndarray, components: np.ndarray, asking: np.ndarray, sets: list[np.ndarray]) -> Pairs:
+        others = np.flatnonzero(~asking)
+        if not len(others) or not asking.any():
+            return [], []
+        sizes = np.array([len(sets[k]) for k in others])
+        shingles = np.concatenate([sets[k] for k in others])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], np.repeat(np.arange(len(others)), sizes)[order]
+        now, found = components.copy(), ([], [])
+        for k in np.flatnonzero(asking):
+            # Only members that hold one of its shingles are touched: each shingle's owners lie in a row.
+            start, end = (np.searchsorted(shingles, sets[k], side) for side in ("left", "right"))
+            holders = [owners[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True) if s < e]
+            if not holders:
+                continue
+            shared = np.bincount(np.concatenate(holders), minlength=len(others))
+            linked = 100 * shared >= percent * (len(sets[k]) + sizes - shared)
+            for component, first in zip(*np.unique(now[others[linked]], return_index=True), strict=True):
+                if component != now[k]:
+                    found[0].append(ids[k])
+                    found[1].append(ids[others[linked][first]])
+                    now[now == component] = now[k]
+        return found
+
+    return compare
+
+
+def _links_across(members: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that join different components among the members (a, b, component) of each centre a.
+
+    Signatures alone go first and leave the members that may have a link, most often none. Only those members'
+    texts are read.
+    """
+    of_class = classes.select(F.col("id").alias("b"), "signature", "n_shingles")
+    blocks = _in_blocks(members, F.lit(BANDS * ROWS), BLOCK_BYTES).join(of_class, "b")
+    alike = _by_block(blocks, "signature", pa.Array.to_pylist, _alike_members(percent / 100 - MARGIN)).distinct()
+    left = reliable_checkpoint(members.join(alike, ["a", "b"]).join(of_class.drop("signature"), "b"))
+    blocks = reliable_checkpoint(_in_blocks(left, F.col("n_shingles"), BLOCK_SHINGLES).withColumnRenamed("b", "id"))
+    both = texts.join(F.broadcast(blocks) if blocks.count() <= BROADCAST_ROWS else blocks, "id").withColumnRenamed("id", "b")
+    return reliable_checkpoint(_by_block(both, "text", lambda found: shingle_sets(found, shingle_words), _joining_links(percent)))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -146,20 +274,14 @@ def near_duplicates(
     shared = reliable_checkpoint(members.join(buckets, ["band", "bucket"]).select("band", "bucket", "a", F.col("id").alias("b")))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    least = percent / 100 - MARGIN
     by_id = classes.drop("bands", "set_key")
-    stars = _verified(_alike(shared.where("a <> b").select("a", "b").distinct(), by_id, least), texts, shingle_words, percent)
+    stars = _verified(_agreeing(shared.where("a <> b").select("a", "b").distinct(), by_id, percent / 100 - MARGIN), texts, shingle_words, percent)
     labels = reliable_checkpoint(connected_components(stars, "a", "b"))
 
-    # Buckets that hold members of several components: what the comparison with the centre can't settle.
-    placed = shared.join(labels.withColumnRenamed("node", "b"), "b", "left").select(
-        "band", "bucket", "b", F.coalesce("component", "b").alias("component")
-    )
-    split = placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = reliable_checkpoint(placed.join(split.where("low < high").select("band", "bucket"), ["band", "bucket"]))
-    other = open_members.select("band", "bucket", F.col("b").alias("a"), F.col("component").alias("other"))
-    rest = open_members.join(other, ["band", "bucket"]).where("component > other").select("a", "b").distinct()
-    crossing = _verified(_alike(rest, by_id, least), texts, shingle_words, percent)
+    # What the comparison with the centre can't settle.
+    members = shared.where("a <> b").select("a", "b").distinct().join(labels.withColumnRenamed("node", "b"), "b", "left")
+    members = reliable_checkpoint(members.select("a", "b", F.coalesce("component", "b").alias("component")))
+    crossing = _links_across(members, by_id, texts, shingle_words, percent)
     links = stars.unionByName(crossing)
     same_id = filled.groupBy("id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
     repeated = filled.join(same_id, "id", "left_semi").join(classes.select("set_key", F.col("id").alias("a")), "set_key")

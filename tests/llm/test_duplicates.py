@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from quakecat.llm import near_duplicates as near
 from quakecat.llm.close_vectors import close_vectors
 from quakecat.llm.exact_dedup import exact_duplicates
 from quakecat.llm.near_duplicates import near_duplicates
@@ -57,8 +58,11 @@ def shingles(text, size):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_brute_force(spark, size):
+@pytest.mark.parametrize("size, block", [(2, None), (2, 900), (5, None)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, size, block):
+    if block:  # so small that a family of copies takes several blocks
+        monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
+        monkeypatch.setattr(near, "BLOCK_BYTES", block)
     draw = random.Random(size)
     vocabulary = [f"w{k}" for k in range(400)]
     texts = [None, "", " \n", "one", "ONE", "one two", "one two", "One  two"]
@@ -69,6 +73,12 @@ def test_near_duplicates_match_brute_force(spark, size):
             for _ in range(draw.randint(0, max(1, len(text) // 25))):
                 text[draw.randrange(len(text))] = draw.choice(vocabulary)
             texts.append(" ".join(text))
+    origin = draw.choices(vocabulary, k=200)
+    for n in range(60):  # copies of one text around the limit: some are linked with it or each other, others with none
+        text = origin.copy()
+        for k in draw.sample(range(200), 8 + n // 5 if size == 2 else 3 + n // 12):
+            text[k] = draw.choice(vocabulary)
+        texts.append(" ".join(text))
     rows = list(enumerate(texts, 10))
     draw.shuffle(rows)
     sets = {i: shingles(t, size) for i, t in rows}
