@@ -1,15 +1,18 @@
 """Profiles of the raw flat frame: column inventory, nulls and numeric summaries.
 
 Each profile is one aggregation pass over the data (a single row of partial aggregates per task),
-reshaped into one row per column afterwards.
+reshaped into one row per column afterwards. Exact quartiles take a second pass, which sorts the distinct
+values over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quakecat.session import reliable_checkpoint
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
@@ -55,20 +58,50 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def exact_quartiles(df: DataFrame, names: list[str]) -> DataFrame:
+    """column_name, p25, p50 and p75 of each named column that has values, interpolated linearly.
+
+    Distinct values and their counts are sorted into ranges. The ranges' sizes say which of them hold the
+    wanted ranks, and only values of those ranges are counted through, each range by itself.
+    """
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("double").alias("x")) for n in names])
+    values = df.select(F.inline(cells)).where("x is not null").groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    values = reliable_checkpoint(values.repartitionByRange("column_name", "x").withColumn("part", F.spark_partition_id()))
+
+    column = Window.partitionBy("column_name")  # one row for each range
+    sizes = values.groupBy("column_name", "part").agg(F.sum("n").alias("size")).withColumns(
+        {
+            "before": F.sum("size").over(column.orderBy("part")) - F.col("size"),
+            "last": F.sum("size").over(column) - 1,
+        }
+    )
+    shares = F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75))))
+    ranks = sizes.withColumn("share", shares).withColumn("place", F.col("last") * F.col("share"))
+    ranks = ranks.withColumn("rank", F.explode(F.array(F.floor("place"), F.ceil("place"))))
+    ranks = ranks.where("rank >= before and rank < before + size").select("column_name", "part", "before", "share", "place", "rank")
+
+    wanted = values.join(F.broadcast(ranks.select("column_name", "part", "before").distinct()), ["column_name", "part"])
+    inside = Window.partitionBy("column_name", "part").orderBy("x")
+    counted = wanted.withColumn("upto", F.col("before") + F.sum("n").over(inside)).drop("before")
+    found = counted.join(F.broadcast(ranks), ["column_name", "part"]).where("rank < upto and rank >= upto - n")
+    part = F.col("place") - F.floor("place")
+    between = F.when(part == 0, F.min("x")).otherwise((1 - part) * F.min("x") + part * F.max("x"))
+    quartiles = found.groupBy("column_name", "share", "place").agg(between.alias("value"))
+    picked = [F.max(F.when(F.col("share") == share, F.col("value"))).alias(name) for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))]
+    return quartiles.groupBy("column_name").agg(*picked)
+
+
 def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric column (values as doubles).
 
     Exact quartiles interpolate linearly between order statistics; `approx=True` uses Spark's
-    percentile sketch instead (rank error about 1/accuracy), for tables too large for exact ones.
+    percentile sketch instead (rank error about 1/accuracy), which saves the second pass.
     """
     names = numeric_columns(df)
     aggs = []
     for i, n in enumerate(names):
         x = F.col(f"`{n}`").cast("double")
-        if approx:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx else F.lit(None).cast("array<double>")
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
@@ -96,7 +129,10 @@ def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000)
             ]
         )
     )
-    return stats.select(rows)
+    profile = stats.select(rows)
+    if approx or not names:
+        return profile
+    return profile.drop("p25", "p50", "p75").join(exact_quartiles(df, names), "column_name", "left").select(*profile.columns)
 
 
 def preview_rows(catalog: DataFrame, n: int = 5) -> DataFrame:
