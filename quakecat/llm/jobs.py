@@ -1,4 +1,4 @@
-"""Runnable jobs over the tables of a folder: documents, labels, pages and embeddings.
+"""Runnable jobs over the tables of a folder: documents, labels, pages, embeddings and benchmark.
 
 Each takes a session and the folder that holds the tables, one Parquet table each, and returns one row
 per document, page, vector or length. Tokenizer files are read from the folder that the environment
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakecat.llm import exact_dedup, near_duplicates, packing, page_text, piece_codec, secrets, text_quality, token_lengths, url_rules
+from quakecat.llm import exact_dedup, importance, near_duplicates, packing, page_text, piece_codec, secrets, text_quality, token_lengths, url_rules
 from quakecat.llm.close_vectors import close_vectors
 from quakecat.plans.tables import table
 
@@ -120,3 +120,9 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Groups of documents with identical texts; the one with the largest id stays."""
     found = exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"), keep="largest")
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the texts of the benchmark."""
+    docs, target = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target, percent=25, least_words=20).select("doc_id", "n_features", "weight", "score", "rank")
