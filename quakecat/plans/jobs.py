@@ -322,7 +322,19 @@ def reconcile_feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_catalog_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_ops.upsert_catalog(catalog(spark, tables_dir), fed_catalog_rows(spark, tables_dir))
+    """The stored catalog after the newest version of every fed event was merged into it."""
+    from quakecat.plans import loads
+    from quakecat.session import job_folder
+
+    return loads.upsert_catalog(spark, catalog(spark, tables_dir), fed_catalog_rows(spark, tables_dir), job_folder(spark, "upsert"))
+
+
+def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to one request for every planned window, replayed from the log of responses."""
+    from quakecat.session import job_folder
+    from quakecat.sources.feed_requests import replay_feed
+
+    return replay_feed(spark, table(spark, tables_dir, "feed_plan"), _responses(spark, tables_dir), job_folder(spark, "feed-scan"))
 
 
 def month_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ restarted after a stop consult what they recorded as finished and skip it.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,17 @@ from quakecat.operators import catalog_ops, dashboard, profile
 from quakecat.operators.curate import curate_flat, flatten_features
 from quakecat.operators.impacts import attach_impacts
 from quakecat.plans import questions as qs
-from quakecat.schema import CATALOG_NAMES
+from quakecat.schema import CATALOG_DDL, CATALOG_NAMES
 from quakecat.sources import feed
 from quakecat.sources.catalog_table import append_catalog, read_catalog_table
+from quakecat.sources.files import path_exists
+from quakecat.sources.versioned_table import VersionedCatalog
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
@@ -128,31 +124,56 @@ def load_archive_by_month(
     return per_window.unionByName(rest.select(F.lit(None).cast("date").alias("window_start"), "rows_loaded"))
 
 
+def read_ingested(spark: SparkSession, root: str, kind: str, ddl: str) -> DataFrame:
+    """What the finished loads under `root` stored of a kind: responses, audit, quarantine, archive or catalog.
+
+    Reads nothing that a stopped or running load has written.
+    """
+    done = [r["load"] for r in _read_if_exists(spark, f"{root}/done", "load string").collect()]  # one row for each load
+    folders = [f"{root}/{kind}/load={load}" for load in done]
+    if not folders:
+        return spark.createDataFrame([], ddl)
+    reader = spark.read.schema(ddl)
+    if kind == "archive":
+        return reader.text(folders)
+    return reader.option("basePath", f"{root}/{kind}").parquet(*folders).drop("load")
+
+
 def ingest_feed_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Whole feed load into `root`: audit, quarantine, archive and catalog rows of every request.
 
-    Each run is a numbered batch that writes folders of its own and records itself in `root/done` last. A run
-    that was stopped left no such record, so the next one has the same number and replaces all it wrote:
-    every request is loaded exactly once, wherever a run stops. Bodies are parsed once, into
-    `root/responses`. Returns the catalog rows loaded under `root`; without any ok response there are none.
+    Each run writes folders of its own and records them in `root/done` last. What a stopped run left is never
+    read, and the next run loads the same requests: every request is loaded exactly once, wherever a run stops.
+    Bodies are parsed once, into `root/responses`. Returns the catalog rows loaded under `root`; without any ok
+    response there are none. read_ingested() gives the other results.
     """
-    done = _read_if_exists(spark, f"{root}/done", "finished boolean, batch int").select("batch").distinct()
-    loaded = _read_if_exists(spark, f"{root}/responses", "request_id bigint, batch int").join(done, "batch", "left_semi")
-    todo = responses.join(loaded.select("request_id"), "request_id", "left_anti")
-    batch = f"batch={done.count()}"
+    loaded = read_ingested(spark, root, "responses", "request_id bigint")
+    todo = responses.join(loaded, "request_id", "left_anti")
+    load = uuid.uuid4().hex
 
     read = feed.read_bodies(todo)
-    read.write.mode("overwrite").parquet(f"{root}/responses/{batch}")
-    read = spark.read.schema(read.schema).parquet(f"{root}/responses/{batch}")
-    feed.audit_responses(read).write.mode("overwrite").parquet(f"{root}/audit/{batch}")
-    feed.quarantine_bad_responses(read).write.mode("overwrite").parquet(f"{root}/quarantine/{batch}")
-    feed.features_as_json(read).select("value").write.mode("overwrite").option("compression", "gzip").text(f"{root}/archive/{batch}")
+    read.write.parquet(f"{root}/responses/load={load}")
+    read = spark.read.schema(read.schema).parquet(f"{root}/responses/load={load}")
+    feed.audit_responses(read).write.parquet(f"{root}/audit/load={load}")
+    feed.quarantine_bad_responses(read).write.parquet(f"{root}/quarantine/load={load}")
+    feed.features_as_json(read).select("value").write.option("compression", "gzip").text(f"{root}/archive/load={load}")
     curated = curate_flat(feed.parse_feed_features(read), extra=("request_id",))
-    curated.write.mode("overwrite").partitionBy("year").parquet(f"{root}/catalog/{batch}")
-    spark.createDataFrame([(True,)], "finished boolean").coalesce(1).write.mode("overwrite").parquet(f"{root}/done/{batch}")
+    curated.write.partitionBy("year").parquet(f"{root}/catalog/load={load}")
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{root}/done")
+
+    return read_ingested(spark, root, "catalog", f"{CATALOG_DDL}, request_id bigint").select(*CATALOG_NAMES, "request_id")
+
 
-    table = spark.read.schema(curated.schema).parquet(f"{root}/catalog")
-    return table.select(*[F.col(n) for n in CATALOG_NAMES], "request_id")
+def upsert_catalog(spark: SparkSession, catalog: DataFrame, fed: DataFrame, root: str) -> DataFrame:
+    """Merge fed rows into the stored catalog at `root`, which starts as the newest rows of `catalog`; returns its rows.
+
+    Running it again with the same rows, after a stop or not, changes nothing.
+    """
+    table = VersionedCatalog(spark, root)
+    if table.version() == 0:
+        table.publish(catalog_ops.dedupe_catalog(catalog))
+    table.merge(fed)
+    return table.read()
 
 
 def write_version_history(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:

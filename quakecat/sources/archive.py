@@ -27,6 +27,11 @@ def read_archive(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     return spark.read.schema(FEATURE_DDL).option("multiLine", multiline).json(path)
 
 
+def flat_features(lines: DataFrame) -> DataFrame:
+    """The 26 raw columns of features given as JSON texts in the column `value`, with numbers sent as strings read as numbers."""
+    return lines.select(parse_feature(F.col("value")).alias("f")).select(*feature_values(F.col("f"))[:-1])
+
+
 def read_archive_flat(spark: SparkSession, path: str) -> DataFrame:
-    """The 26 raw columns of every feature in a JSON Lines archive, with numbers sent as strings read as numbers."""
-    return spark.read.text(path).select(parse_feature(F.col("value")).alias("f")).select(*feature_values(F.col("f"))[:-1])
+    """The 26 raw columns of every feature in a JSON Lines archive."""
+    return flat_features(spark.read.text(path))

@@ -27,6 +27,20 @@ def month_windows(spark: SparkSession, first_year: int = 2020, last_year: int =
     )
 
 
+#: Only JSON as the standard has it, with texts of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": "2147483647"}
+
+
+def _parsed(body: Column, kind: str) -> Column:
+    """The JSON value in `body`, and null unless the whole of it is one value.
+
+    The parser stops where a value ends. So the body is read as the first of two elements of an array: whatever
+    follows its value spoils the array or changes the number of elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"features":["end"]}]')), f"array<{kind}>", STRICT_JSON)
+    return F.when(F.size(pair) == 2, pair)
+
+
 def read_bodies(responses: DataFrame) -> DataFrame:
     """Logged responses with their body replaced by what it holds.
 
@@ -36,13 +50,10 @@ def read_bodies(responses: DataFrame) -> DataFrame:
     """
     if "features" in responses.columns:
         return responses
-    corrupt = {"columnNameOfCorruptRecord": "_corrupt"}
     body = F.col("body")
-    listed = F.from_json(body, "features array<string>, _corrupt string", corrupt)
-    features = F.when(listed["_corrupt"].isNull(), listed["features"])
-    # Any other JSON is readable as an object with some member, or small enough to parse whole.
-    readable = F.from_json(body, "features string, _corrupt string", corrupt)["_corrupt"].isNull() & body.isNotNull()
-    fault = F.when(features.isNotNull(), F.lit(None)).when(readable | F.try_parse_json(body).isNotNull(), "no_features").otherwise("invalid_json")
+    features = _parsed(body, "struct<features:array<string>>")[0]["features"]
+    readable = _parsed(body, "string").isNotNull()
+    fault = F.when(features.isNotNull(), F.lit(None)).when(readable, "no_features").otherwise("invalid_json")
     return responses.withColumns({"features": features, "fault": fault.cast("string"), "body_chars": F.length(body)}).drop("body")
 
 
@@ -151,20 +162,30 @@ def feed_latency_daily(responses: DataFrame) -> DataFrame:
 
 
 def feature_values(feature: Column) -> list[Column]:
-    """The 26 raw columns and the alert of a feature given as a VARIANT."""
-    cols = [F.try_variant_get(feature, "$.id", "string").alias("id")]
+    """The 26 raw columns and the alert of a feature that parse_feature() gave."""
+    parsed, members = feature["parsed"], feature["members"]
+
+    def value(path: str, typ: str, member: Column) -> Column:
+        return F.coalesce(F.try_variant_get(parsed, path, typ), member.try_cast(typ))
+
+    cols = [value("$.id", "string", members["id"]).alias("id")]
     for name, typ in RAW_COLUMNS[1:23]:
-        cols.append(F.try_variant_get(feature, f"$.properties.{name}", typ).alias(name))
+        cols.append(value(f"$.properties.{name}", typ, members["properties"][name]).alias(name))
     for i, (name, typ) in enumerate(RAW_COLUMNS[23:]):
-        cols.append(F.try_variant_get(feature, f"$.geometry.coordinates[{i}]", typ).alias(name))
-    return [*cols, F.try_variant_get(feature, "$.properties.alert", "string").alias("alert")]
+        cols.append(value(f"$.geometry.coordinates[{i}]", typ, F.get(members["geometry"]["coordinates"], F.lit(i))).alias(name))
+    return [*cols, value("$.properties.alert", "string", members["properties"]["alert"]).alias("alert")]
 
 
 def parse_feature(text: Column) -> Column:
-    """A feature's JSON text as a VARIANT. Where a member is repeated, its last value counts."""
-    members = ", ".join(f"{name}: string" for name, _ in RAW_COLUMNS[1:23])
-    known = f"id string, properties struct<{members}, alert: string>, geometry struct<coordinates: array<string>>"
-    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, known))))
+    """A feature's JSON text as a VARIANT `parsed`.
+
+    A VARIANT takes no object that repeats a member and no text of over 20 million characters. Such a feature's known
+    `members` are read as texts instead; where one is repeated, its last value counts.
+    """
+    names = ", ".join(f"{name}: string" for name, _ in RAW_COLUMNS[1:23])
+    known = f"id string, properties struct<{names}, alert: string>, geometry struct<coordinates: array<string>>"
+    parsed = F.try_parse_json(text)
+    return F.struct(parsed.alias("parsed"), F.when(parsed.isNull(), F.from_json(text, known, STRICT_JSON)).alias("members"))
 
 
 def parse_feed_features(responses: DataFrame, keep: tuple[str, ...] = ("request_id",), keep_alert: bool = False) -> DataFrame:

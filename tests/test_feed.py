@@ -165,12 +165,54 @@ def test_ingest_stopped_anywhere_ends_like_an_uninterrupted_one(spark, data_dir,
         loads.ingest_feed_responses(spark, responses, scratch)
     assert loads.ingest_feed_responses(spark, responses, scratch).count() == feed.parse_feed_features(responses).count()
     loads.ingest_feed_responses(spark, responses, scratch)
-    assert spark.read.parquet(f"{scratch}/audit").count() == responses.count()
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == feed.quarantine_bad_responses(responses).count()
-    lines = archive.read_archive_flat(spark, f"{scratch}/archive")
+    ids = responses.select("request_id").orderBy("request_id").collect()
+    assert loads.read_ingested(spark, scratch, "audit", "request_id long").orderBy("request_id").collect() == ids
+    quarantined = loads.read_ingested(spark, scratch, "quarantine", "request_id long")
+    assert quarantined.count() == feed.quarantine_bad_responses(responses).count()
+    lines = archive.flat_features(loads.read_ingested(spark, scratch, "archive", "value string"))
     assert lines.where("mag is not null").count() == feed.parse_feed_features(responses).where("mag is not null").count()
 
 
+def test_a_stopped_write_shows_nothing(spark, data_dir, scratch, monkeypatch):
+    """Stop each of the load's writes in turn, after it has written its files."""
+    responses = table(spark, f"{data_dir}/sf0.001", "feed_responses").limit(40)
+    for nth in range(6):
+        done = []
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            for name in ("parquet", "text"):
+
+                def write(self, path, *args, _write=getattr(DataFrameWriter, name), **kwargs):
+                    _write(self, path, *args, **kwargs)
+                    done.append(path)
+                    if len(done) == nth + 1 and not path.endswith("/done"):
+                        raise KeyboardInterrupt
+
+                m.setattr(DataFrameWriter, name, write)
+            loads.ingest_feed_responses(spark, responses, f"{scratch}/{nth}")
+            raise KeyboardInterrupt
+        read = loads.read_ingested(spark, f"{scratch}/{nth}", "audit", "request_id long")
+        assert read.count() == (0 if nth < 5 else 40)
+        loads.ingest_feed_responses(spark, responses, f"{scratch}/{nth}")
+        assert loads.read_ingested(spark, f"{scratch}/{nth}", "audit", "request_id long").count() == 40
+
+
+def test_only_whole_json_values_are_read(spark):
+    # Made-up bodies. Those in the first group hold more or less than one JSON value.
+    broken = ["{'features':[]}", '{"features":[]} trailing', '{"features":[]}{"a":1}', '{"features":[NaN]}', '{"features":[]},{"features":[]}', "", "  ",
+              '{"features":[]}]', '{"features":[]} ] [', '{"features":[]},', '{"features":[],}', None]
+    other = ["[]", "null", "5", '"features"', "{}", '{"features":null}', '[{"features":[]}]']
+    good = ['{"features":[]}', ' {"features":[]}\n', '{"a":[{"features":1}],"features":[{}]}']
+    read = feed.read_bodies(body_frame(spark, [*broken, *other, *good])).orderBy("request_id").collect()
+    assert [r["fault"] for r in read] == ["invalid_json"] * len(broken) + ["no_features"] * len(other) + [None] * len(good)
+    assert [len(r["features"]) for r in read[-3:]] == [0, 0, 1]
+
+
+def test_texts_of_any_length(spark):
+    body = F.concat(F.lit('{"features":[{"id":"a","properties":{"mag":"4.5","nst":7,"title":"'), F.repeat(F.lit("x"), 25_000_000), F.lit('"},"geometry":{"coordinates":[1.5,2]}}]}'))
+    found = feed.parse_feed_features(body_frame(spark, [""]).withColumn("body", body)).select("id", "mag", "nst", "longitude", "depth_km").collect()
+    assert [tuple(r) for r in found] == [("a", 4.5, 7, 1.5, None)]
+
+
 def test_ingest_without_any_good_response(spark, scratch):
     assert loads.ingest_feed_responses(spark, responses_df(spark).where("http_status is null"), scratch).count() == 0
 
