@@ -207,6 +207,13 @@ def _place_classes_sql() -> str:
     return _catalog_sql(f"SELECT place, {cols} FROM (SELECT DISTINCT place FROM catalog)")
 
 
+# Reference SQL (DuckDB): the newest row of each id, as a CTE fragment named `newest` behind `catalog`.
+NEWEST_CTE_SQL = (
+    "newest AS (SELECT * FROM catalog QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in CATALOG_NAMES if c not in ("id", "updated"))
+    + ") = 1)"
+)
+
 # Reference SQL (DuckDB) for the rollup, the place classes and the selection popularity.
 YEARLY_NETWORK_ROLLUP_SQL = _catalog_sql(
     "SELECT CASE grouping(year, network) WHEN 0 THEN 'year_network' WHEN 1 THEN 'year' ELSE 'all' END AS level, "

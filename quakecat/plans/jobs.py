@@ -329,6 +329,43 @@ def upsert_catalog_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_catalog(spark, catalog(spark, tables_dir), fed_catalog_rows(spark, tables_dir), job_folder(spark, "upsert"))
 
 
+def impact_reports_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loss report with its event's magnitude when it was filed, and today's."""
+    from quakecat.operators import as_of
+
+    return as_of.impact_reports_as_of(table(spark, tables_dir, "impact_reports"), catalog(spark, tables_dir))
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and kinds of value that the fed features carry, with the time they were seen."""
+    from quakecat.operators import feed_schema
+
+    return feed_schema.feed_schema_drift(_responses(spark, tables_dir))
+
+
+def frequency_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How common strong earthquakes are against weak ones in each seismic belt."""
+    from quakecat.operators import frequency
+
+    return frequency.frequency_magnitude(catalog_ops.dedupe_catalog(catalog(spark, tables_dir)))
+
+
+def validate_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many archived events fail each check; clean and failing rows are stored apart."""
+    from quakecat.operators import validate
+    from quakecat.session import job_folder
+
+    return validate.validate_archive(catalog(spark, tables_dir, fill_nulls=False), job_folder(spark, "validate"))
+
+
+def rebuild_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw columns of all fed features, read from the JSON archive that they were saved to."""
+    from quakecat.session import job_folder
+    from quakecat.sources import archive
+
+    return archive.rebuild_from_archive(spark, _responses(spark, tables_dir), job_folder(spark, "archive"))
+
+
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answer to one request for every planned window, replayed from the log of responses."""
     from quakecat.session import job_folder

@@ -2,11 +2,11 @@
 
 import pytest
 
-from quakecat.operators import catalog_ops, dashboard, impacts, profile, sequence
+from quakecat.operators import as_of, catalog_ops, dashboard, feed_schema, frequency, impacts, profile, sequence, validate
 from quakecat.operators import curate as cur
 from quakecat.plans import jobs
 from quakecat.plans import questions as qs
-from quakecat.sources import feed
+from quakecat.sources import archive, feed
 from tests.conftest import duck, rows_of, same_rows
 
 CASES = [
@@ -61,6 +61,11 @@ CASES = [
     (jobs.country_selection_popularity, catalog_ops.COUNTRY_SELECTION_POPULARITY_SQL, False),
     (jobs.profile_columns, profile.PROFILE_COLUMNS_SQL, False),
     (jobs.profile_nulls, profile.PROFILE_NULLS_SQL, False),
+    (jobs.impact_reports_as_of, as_of.IMPACT_REPORTS_AS_OF_SQL, False),
+    (jobs.feed_schema_drift, feed_schema.FEED_SCHEMA_DRIFT_SQL, False),
+    (jobs.frequency_magnitude, frequency.FREQUENCY_MAGNITUDE_SQL, False),
+    (jobs.validate_archive, validate.VALIDATE_ARCHIVE_SQL, False),
+    (jobs.rebuild_from_archive, archive.REBUILT_FEATURES_SQL, False),
 ]
 
 
