@@ -28,13 +28,13 @@ _SPACE = "▁"
 _SPACED_WORDS = re.compile(" +[^ ]*")
 
 
-class PieceCodec:
-    """Ids of texts under a SentencePiece model of type BPE, and texts of ids.
+class PieceEncoder:
+    """Ids of texts under a SentencePiece model of type BPE.
 
-    Words between which no piece can reach are encoded once and remembered, `max_words` at most.
+    Words between which no piece can reach are encoded once and remembered: `max_words` at most, and no long ones.
     """
 
-    def __init__(self, path: str, max_words: int = 150_000):
+    def __init__(self, path: str, max_words: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         self._model = model = SentencePieceProcessor(model_file=path)
@@ -49,19 +49,11 @@ class PieceCodec:
         if any(_SPACE in p.lstrip(_SPACE) for p in self._id) or len(set(self._bytes)) < 256:
             raise ValueError(f"{path}: pieces have to end before white space, with a piece for each byte")
         self._words = WordMemory(lambda words: [self._word(w) for w in words], max_words)
-        self._segment = lru_cache(max_words)(self._encode_segment)
-        self._stays_apart = lru_cache(500_000)(lambda a, b: self._merged(list(a + b)) == [x for x in (a, b) if x])
-        self._text = [self._bytes_of(i) for i in range(size)]
+        self._short_segment = lru_cache(max_words // 2)(self._encode_segment)
+        self._stays_apart = lru_cache(200_000)(lambda a, b: self._merged(list(a + b)) == [x for x in (a, b) if x])
         if model.encode(" a  b") != np.frombuffer(self.encode(" a  b"), "<u4").tolist():
             raise ValueError(f"{path}: its normalisation isn't plain text with one space before it")
 
-    def _bytes_of(self, i: int) -> bytes:
-        if self._model.is_byte(i):
-            return bytes([int(self._model.id_to_piece(i)[3:5], 16)])
-        if self._model.is_control(i):
-            return b""
-        return self._model.id_to_piece(i).replace(_SPACE, " ").encode()
-
     def _merged(self, parts: list[str]) -> list[str]:
         """Join neighbours into pieces, best score and then leftmost first, until none can be joined."""
         while True:
@@ -105,6 +97,9 @@ class PieceCodec:
             ids += [self._id[piece]] if piece in self._id else [self._bytes[b] for b in piece.encode("utf-8", "replace")]
         return np.array(ids, "<u4").tobytes()
 
+    def _segment(self, text: str) -> bytes:
+        return self._short_segment(text) if len(text) <= 64 else self._encode_segment(text)
+
     def _word(self, word: str) -> bytes:
         text = _SPACE + word if word[:1] != " " else word.replace(" ", _SPACE)
         cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self._inside]
@@ -134,42 +129,49 @@ class PieceCodec:
                 yield self.encode(texts[row].as_py()) if spaced[row] else whole
                 row += 1
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that aren't UTF-8 become replacement characters."""
-        text = b"".join(map(self._text.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
 
+@lru_cache(4)
+def piece_encoder(path: str) -> PieceEncoder:
+    """This process's encoder for the model at `path`, kept between tasks so that its words stay known."""
+    return PieceEncoder(path)
+
+
+@lru_cache(4)
+def piece_texts(path: str) -> list[bytes]:
+    """What each id of the model at `path` stands for, which is all that decoding needs."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
 
-_CODECS: dict[str, PieceCodec] = {}
+    def text(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[3:5], 16)])
+        return b"" if model.is_control(i) else model.id_to_piece(i).replace(_SPACE, " ").encode()
 
+    return [text(i) for i in range(model.get_piece_size())]
 
-def piece_codec(path: str) -> PieceCodec:
-    """This process's codec for the model at `path`, kept between tasks so that its words stay known."""
-    if path not in _CODECS:
-        _CODECS[path] = PieceCodec(path)
-    return _CODECS[path]
+
+def decode_ids(ids: np.ndarray, texts: list[bytes]) -> str:
+    """The text of ids; bytes that aren't UTF-8 become replacement characters."""
+    text = b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if text[:1] == " " else text
 
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """`docs` without its text, and with the array of piece ids in the column `ids` in place of any of that name.
 
-    A null or empty text has no ids. Repeated rows stay repeated.
+    A null or empty text has no ids. Repeated rows stay repeated. Only texts go to Python workers.
     """
-    kept = [c for c in docs.columns if c not in (text, ids)]
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(model)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(model)
         for batch in batches:
-            found = list(codec.encode_all(batch.column(len(kept))))
+            found = list(encoder.encode_all(batch))
             ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-            values = np.frombuffer(b"".join(found), "<i4")
-            columns = [*batch.columns[: len(kept)], pa.ListArray.from_arrays(ends, values)]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, ids])
+            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
 
-    schema = docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema
-    for field in schema.fields:
-        field.nullable = True
-    return docs.select(*kept, F.col(text).cast("string").alias("_text")).mapInArrow(encoded, schema)
+    kept = [c for c in docs.columns if c not in (text, ids)]
+    return docs.select(*kept, F.arrow_udf(encoded, "array<int>")(F.col(text).cast("string")).alias(ids))
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -177,17 +179,12 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str =
 
     Null or empty ids give an empty text.
     """
-    kept = [c for c in encoded.columns if c not in (text, ids)]
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(model)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = piece_texts(model)
         for batch in batches:
-            column = batch.column(len(kept))
-            flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in column)])
-            texts = [codec.decode(flat[s:e]) for s, e in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], [*kept, text])
-
-    schema = encoded.select(*kept, F.lit("").alias(text)).schema
-    for field in schema.fields:
-        field.nullable = True
-    return encoded.select(*kept, F.col(ids)).mapInArrow(decoded, schema)
+            flat, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in batch)])
+            yield pa.array([decode_ids(flat[s:e], texts) for s, e in zip(ends, ends[1:], strict=False)], pa.string())
+
+    kept = [c for c in encoded.columns if c not in (text, ids)]
+    return encoded.select(*kept, F.arrow_udf(decoded, "string")(F.col(ids)).alias(text))

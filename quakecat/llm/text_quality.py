@@ -152,25 +152,16 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
     """`docs` with the probability of class 1 in the column `score`, which replaces one of that name.
 
-    Only the text counts. A text that is null or without words is scored as an opening without words.
+    Only the text counts, and only it goes to Python workers. A text that is null or without words is scored as
+    an opening without words.
     """
     spread = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers, a megabyte
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chances(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = spread.value
-
         known = WordMemory(lambda words: own.word_scores(words).tolist())
-        for batch in batches:
-            odds = [
-                own.log_odds(found, np.array(known.of(found.words), float))
-                for found in split_words(batch.column("_text"))
-            ]
-            chances = 1 / (1 + np.exp(-np.clip(np.concatenate([[], *odds]), -500, 500)))
-            columns = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(chances, pa.float64())], [*kept, score])
-
-    kept = [c for c in docs.columns if c not in (score, "_text")]
-    schema = docs.select(*kept).withColumn(score, F.lit(0.0)).schema
-    for field in schema.fields:
-        field.nullable = True
-    return docs.select(*kept, F.col(text).cast("string").alias("_text")).mapInArrow(scored, schema)
+        for batch in texts:
+            odds = [own.log_odds(found, np.array(known.of(found.words), float)) for found in split_words(batch)]
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([[], *odds]), -500, 500))), pa.float64())
+
+    return docs.withColumn(score, F.arrow_udf(chances, "double")(F.col(text).cast("string")))

@@ -48,11 +48,12 @@ class WordMemory[T]:
     """What is known of words, for the `most` words that came up last in more than one portion of text.
 
     Most different words occur once. A word is first kept among the new ones, which make room soon, and
-    stays for long only when it comes up again.
+    stays for long only when it comes up again. Words of more than `longest` characters are never kept, so the
+    memory has a bound in bytes too.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list[T]], most: int = 150_000):
-        self._learn, self._most = learn, most
+    def __init__(self, learn: Callable[[list[str]], list[T]], most: int = 150_000, longest: int = 64):
+        self._learn, self._most, self._longest = learn, most, longest
         self._old: dict[str, T] = {}
         self._new: dict[str, T] = {}
 
@@ -62,9 +63,11 @@ class WordMemory[T]:
         missing = set(words).difference(old)
         again = missing & new.keys()
         old.update({w: new.pop(w) for w in again})
+        long: dict[str, T] = {}
         if unknown := list(missing - again):
-            new.update(zip(unknown, self._learn(unknown), strict=True))
-        values = [old[w] if w in old else new[w] for w in words]
+            for word, value in zip(unknown, self._learn(unknown), strict=True):
+                (new if len(word) <= self._longest else long)[word] = value
+        values = [old[w] if w in old else new[w] if w in new else long[w] for w in words]
         if len(old) > self._most:
             self._old, self._new = {}, old
         elif len(new) > self._most:

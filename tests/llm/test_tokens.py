@@ -42,7 +42,7 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(spark):
 
 
 def test_pieces_leave_the_window_before_the_text_ends():
-    codec = piece_codec.piece_codec(PIECES)
+    codec = piece_codec.piece_encoder(PIECES)
     read = 0
 
     class Text(str):
