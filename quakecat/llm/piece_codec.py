@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.words import WordMemory, joined_values, split_words
+from quakecat.llm.words import WordMemory, joined_values, split_words, text_portions
 
 _SPACE = "▁"
 #: White space before a word belongs to it.
@@ -49,29 +49,64 @@ class PieceEncoder:
         if any(_SPACE in p.lstrip(_SPACE) for p in self._id) or len(set(self._bytes)) < 256:
             raise ValueError(f"{path}: pieces have to end before white space, with a piece for each byte")
         self._words = WordMemory(lambda words: [self._word(w) for w in words], max_words)
-        self._short_segment = lru_cache(max_words // 2)(self._encode_segment)
-        self._stays_apart = lru_cache(200_000)(lambda a, b: self._merged(list(a + b)) == [x for x in (a, b) if x])
+        self._short_segment = lru_cache(max_words)(self._encode_segment)
+        self._edges = lru_cache(2 * size)(self._edge_parts)
+        self._stays_apart = lru_cache(100_000)(self._never_joined)
         if model.encode(" a  b") != np.frombuffer(self.encode(" a  b"), "<u4").tolist():
             raise ValueError(f"{path}: its normalisation isn't plain text with one space before it")
 
-    def _merged(self, parts: list[str]) -> list[str]:
-        """Join neighbours into pieces, best score and then leftmost first, until none can be joined."""
-        while True:
-            best = max(((self._score.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
-                return parts
-            k = -best[1]
+    def _edge_parts(self, piece: str) -> tuple[bool, list[tuple[str, float]], list[tuple[str, float]]]:
+        """How merging builds `piece` from characters: whether it does, and what stands at its left and its right end.
+
+        Neighbours join by best score, and then leftmost first. Each part has the lowest score of the merges that it
+        waits for until a longer one takes its place: that is how long others have time to join it.
+        """
+        parts, left, right = list(piece), [], []
+        since = [np.inf, np.inf]
+        while len(parts) > 1:
+            score, k = max((self._score.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+            if score == -np.inf:
+                break
+            k = -k
+            since = [min(s, score) for s in since]
+            if k == 0:
+                left.append((parts[0], since[0]))
+                since[0] = np.inf
+            if k == len(parts) - 2:
+                right.append((parts[-1], since[1]))
+                since[1] = np.inf
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        last = -np.inf  # the ends stay as they are
+        return len(parts) == 1, [*left, (parts[0], last)], [*right, (parts[-1], last)]
+
+    def _never_joined(self, a: str, b: str) -> bool:
+        """Whether merging the characters of a + b gives the pieces a and b: nothing ever joins across their boundary."""
+        (whole_a, _, ends), (whole_b, starts, _) = self._edges(a), self._edges(b)
+        if not whole_a or not whole_b:
+            return False
+        i = j = 0
+        while True:
+            (end, until_a), (start, until_b) = ends[i], starts[j]
+            across = self._score.get(end + start, -np.inf)
+            if across > until_a and across >= until_b:
+                return False
+            if until_a == until_b == -np.inf:
+                return True
+            if until_a >= until_b:
+                i += 1
+            else:
+                j += 1
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of `text` (with spaces as the model writes them), each as soon as it is final."""
         path: dict[int, tuple[int, str]] = {0: (0, "")}  # position: start and text of the piece that ends there
-        done = 0
+        done, known, edges, stays_apart = 0, self._id, self._edges, self._stays_apart
         for end in range(1, len(text) + 1):
             for start in range(max(done, end - self._longest), end):
                 piece = text[start:end]
-                known = len(piece) == 1 or piece in self._id and self._stays_apart("", piece)
-                if known and (start == 0 or self._stays_apart(path[start][1], piece)):
+                if piece not in known and end - start > 1:
+                    continue
+                if (start == 0 and edges(piece)[0]) or (start and stays_apart(path[start][1], piece)):
                     path[end] = (start, piece)
                     break
             if end < len(text) and end - done < 4 * self._longest:
@@ -165,7 +200,7 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "i
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(model)
-        for batch in batches:
+        for batch in text_portions(batches):
             found = list(encoder.encode_all(batch))
             ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
@@ -183,8 +218,11 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str =
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = piece_texts(model)
         for batch in batches:
-            flat, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in batch)])
-            yield pa.array([decode_ids(flat[s:e], texts) for s, e in zip(ends, ends[1:], strict=False)], pa.string())
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                flat, ends = part.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in part)])
+                yield pa.array([decode_ids(flat[s:e], texts) for s, e in zip(ends, ends[1:], strict=False)], pa.string())
+            pa.default_memory_pool().release_unused()
 
     kept = [c for c in encoded.columns if c not in (text, ids)]
     return encoded.select(*kept, F.arrow_udf(decoded, "string")(F.col(ids)).alias(text))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.words import WordMemory, Words, split_words
+from quakecat.llm.words import WordMemory, Words, split_words, text_portions
 
 #: Hash buckets, length of a vector, lengths of character n-grams.
 BUCKETS, DIMS, GRAMS = 1 << 17, 16, (2, 3, 4)
@@ -160,7 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     def chances(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = spread.value
         known = WordMemory(lambda words: own.word_scores(words).tolist())
-        for batch in texts:
+        for batch in text_portions(texts):
             odds = [own.log_odds(found, np.array(known.of(found.words), float)) for found in split_words(batch)]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([[], *odds]), -500, 500))), pa.float64())
 

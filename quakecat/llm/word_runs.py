@@ -52,3 +52,4 @@ def letter_words(texts: pa.Array, at_once: int = 4 << 20) -> Iterator[ByteWords]
             pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside[:-1]])]
         ).dictionary_encode()
         yield ByteWords(np.searchsorted(starts, edges), words.indices.to_numpy(), words.dictionary)
+        pa.default_memory_pool().release_unused()

@@ -42,6 +42,22 @@ def split_words(
             ends = np.concatenate([[0], np.cumsum(real)])[ends]
             codes = codes[real]
         yield Words(ends, codes, words)
+        del lists, found, codes, words, ends
+        pa.default_memory_pool().release_unused()
+
+
+def text_portions(texts: Iterator[pa.Array], at_once: int = 8 << 20) -> Iterator[pa.Array]:
+    """The texts of all batches in order, for about `at_once` bytes at a time.
+
+    A worker that handles a batch of long texts in portions needs less memory, and what a portion took goes back to
+    the system before the next one.
+    """
+    for batch in texts:
+        size = pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
+        cuts = [0, *(np.flatnonzero(np.diff(size // at_once)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 class WordMemory[T]:
