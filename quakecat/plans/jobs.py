@@ -329,6 +329,20 @@ def upsert_catalog_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_catalog(spark, catalog(spark, tables_dir), fed_catalog_rows(spark, tables_dir), job_folder(spark, "upsert"))
 
 
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events for each year, country and web map tile, at every zoom level."""
+    from quakecat.operators import tiles
+
+    return tiles.map_tiles(catalog(spark, tables_dir))
+
+
+def event_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived ids grouped by the earthquake that they mean."""
+    from quakecat.operators import aliases
+
+    return aliases.event_aliases(features(spark, tables_dir).select("id", "properties.ids"))
+
+
 def impact_reports_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loss report with its event's magnitude when it was filed, and today's."""
     from quakecat.operators import as_of

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quakecat.operators import as_of, catalog_ops, dashboard, feed_schema, frequency, impacts, profile, sequence, validate
+from quakecat.operators import as_of, catalog_ops, dashboard, feed_schema, frequency, impacts, profile, sequence, tiles, validate
 from quakecat.operators import curate as cur
 from quakecat.plans import jobs
 from quakecat.plans import questions as qs
@@ -64,6 +64,7 @@ CASES = [
     (jobs.impact_reports_as_of, as_of.IMPACT_REPORTS_AS_OF_SQL, False),
     (jobs.feed_schema_drift, feed_schema.FEED_SCHEMA_DRIFT_SQL, False),
     (jobs.frequency_magnitude, frequency.FREQUENCY_MAGNITUDE_SQL, False),
+    (jobs.map_tiles, tiles.MAP_TILES_SQL, False),
     (jobs.validate_archive, validate.VALIDATE_ARCHIVE_SQL, False),
     (jobs.rebuild_from_archive, archive.REBUILT_FEATURES_SQL, False),
 ]
