@@ -219,6 +219,16 @@ def latest_impacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Profiles --------------------------------------------------------------------------------------
 
+def rolling_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of the twelve months up to each month, merged from stored summaries."""
+    from quakecat.operators import rolling_profile as rolling
+    from quakecat.session import job_folder
+
+    folder = job_folder(spark, "month-summaries")
+    rolling.store_month_summaries(raw_flat(spark, tables_dir), folder)
+    return rolling.rolling_profile(spark, folder)
+
+
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_columns(raw_flat(spark, tables_dir))
 
