@@ -1,47 +1,31 @@
 """Main text of web pages, by learning the template that the pages of a host share.
 
-Pages of a host are aligned by simple tree matching. A text that stands in the same place with the same
-words on all of them belongs to the template; places whose text varies hold content. Menus,
-adverts and the like vary too, so elements marked as such never count as content, and a page that
-marks its article is taken at its word: everything in the article is content.
+The template of a host says which element holds the content and which texts are the same on every page
+(see page_template). Adverts, readers' comments and the like change from page to page too, so elements
+marked as such never count as content. Where a host has too few pages for a template, only such marks
+and the page's own `<article>` or `<main>` can tell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.page_tree import BLOCK, Node, aligned, parse_page
+from quakecat.llm.page_template import beside, learn_templates, places_of, read_template
+from quakecat.llm.page_tree import BLOCK, Node, parse_page
 from quakecat.llm.url_rules import url_host
 
-#: Pages of a host that are aligned together, and how many different ones a template takes.
-PAGES_TOGETHER, LEAST_PAGES = 32, 4
-#: Characters of HTML held as trees at a time; a longer page is held alone.
-HELD_CHARS = 4_000_000
 
-
-def template_texts(pages: list[Node]) -> set[int]:
-    """The ids of the text nodes that all of the pages have in common, in the same place.
-
-    The pages should differ from each other. Fewer than LEAST_PAGES have no template.
-    """
-    if len(pages) < LEAST_PAGES:
-        return set()
-    first, *others = pages
-    shared: dict[int, list[int]] = {}
-    for n, page in enumerate(others):
-        same = {id(a): id(b) for a, b in aligned(first, page) if a.text == b.text}
-        shared = {a: [*shared.get(a, []), b] for a, b in same.items() if n == 0 or a in shared}
-    return {i for a, found in shared.items() for i in (a, *found)}
-
-
-def main_text(page: Node, template: set[int] = frozenset()) -> str:
+def main_text(page: Node, content: Node | None = None, constant: set[int] = frozenset()) -> str:
     """The blocks of a page's content, one a line, with single spaces between words.
 
-    A block belongs to the template when all of its texts do.
+    `content` is the element that holds the content, where a template says so, and `constant` has the ids of the
+    template's own texts. A block belongs to the template when all of its texts do, unless the page
+    marks it as part of its article.
     """
     lines: list[str] = []
     line: list[str] = []
@@ -54,9 +38,11 @@ def main_text(page: Node, template: set[int] = frozenset()) -> str:
         line.clear()
         varies = False
 
-    marked = any(n.tag in ("article", "main") for n in _elements(page))
+    top = content or page
+    found = top.tag not in ("html", "body")
+    marked = not found and any(n.tag in ("article", "main") for n in _elements(top))
     # Elements and texts in page order; a stack, since markup can be nested to any depth.
-    todo: list[tuple[Node | None, bool]] = [(page, False)]
+    todo: list[tuple[Node | None, bool]] = [(top, False)]
     while todo:
         node, inside = todo.pop()
         if node is None or node.tag in BLOCK:
@@ -66,10 +52,10 @@ def main_text(page: Node, template: set[int] = frozenset()) -> str:
         if not node.tag:
             if inside or not marked:
                 line.append(node.text)
-                varies = varies or inside or id(node) not in template
+                varies = varies or inside or id(node) not in constant
         elif node.tag == "br":
             line.append(" ")
-        elif not node.is_boilerplate(inside):
+        elif node is top or not node.is_boilerplate(inside or found):
             inside = inside or node.tag in ("article", "main")
             if node.tag in BLOCK:
                 todo.append((None, inside))
@@ -90,43 +76,27 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", text:
     """`pages` without the HTML, and with the main text in the column `text` in place of any of that name.
 
     A null or empty page has an empty text. Character references are decoded, white space inside a block
-    becomes one space, and blocks are joined by line breaks. Pages without a host share a template of
-    their own. Repeated rows stay repeated.
+    becomes one space, and blocks are joined by line breaks. Pages without a host have no template.
+    Repeated rows stay repeated.
     """
     kept = [c for c in pages.columns if c not in (html, text)]
+    source = pages.select(*kept, url_host(url).alias("_host"), F.col(html).cast("string").alias("_html"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[pa.RecordBatch, str]] = []
-
-        def given() -> pa.RecordBatch:
-            trees = [parse_page(source) for _, source in held]
-            different = {source: tree for (_, source), tree in zip(held, trees, strict=True)}
-            template = template_texts(list(different.values()))
-            if template:  # copies of a page have its template texts in trees of their own
-                trees = [different[source] for _, source in held]
-            found = pa.array([main_text(tree, template) for tree in trees], pa.string())
-            rows = pa.Table.from_batches([row for row, _ in held]).combine_chunks().to_batches()[0]
-            return pa.RecordBatch.from_arrays([*rows.columns, found], [*kept, text])
-
-        host, chars = None, 0
+        known = lru_cache(16)(read_template)
         for batch in batches:
-            names, sources = batch.column("_host").to_pylist(), batch.column("_html").to_pylist()
-            rows = batch.select(kept)
-            for n, (name, source) in enumerate(zip(names, sources, strict=True)):
-                source = source or ""
-                if held and (name != host or len(held) == PAGES_TOGETHER or chars + len(source) > HELD_CHARS):
-                    yield given()
-                    held, chars = [], 0
-                host, chars = name, chars + len(source)
-                held.append((rows.slice(n, 1), source))
-        if held:
-            yield given()
+            texts = []
+            for page_html, template, place, same in zip(*(c.to_pylist() for c in batch.columns[len(kept) :]), strict=True):
+                page, content, constant = parse_page(page_html), None, set()
+                if template is not None:
+                    places, same = places_of(page, known(template)), set(same)
+                    constant = {node for node, n in places.items() if n in same}
+                    content = next((n for n in _elements(page) if places.get(id(n)) == place), None)
+                texts.append(main_text(page, content, constant))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], [*kept, text])
 
     schema = pages.select(*kept).withColumn(text, F.lit("")).schema
     for field in schema.fields:
         field.nullable = True
-    # Ranges of (host, hash) split a large host over many tasks and keep a small one together.
-    order = ["_host", "_spread"]
-    spread = F.xxhash64(*(c for c, kind in pages.dtypes if c in kept and "map<" not in kind and "variant" not in kind))
-    source = pages.select(*kept, url_host(url).alias("_host"), spread.alias("_spread"), F.col(html).cast("string").alias("_html"))
-    return source.repartitionByRange(*order).sortWithinPartitions(*order).drop("_spread").mapInArrow(extracted, schema)
+    learned = beside(learn_templates(source.select("_host", "_html"), parse_page), "_template")
+    return source.join(learned, "_host", "left").select(*kept, "_html", "_template", "_content", "_constant").mapInArrow(extracted, schema)

@@ -28,6 +28,8 @@ KEEPS_OPEN = frozenset("article aside body dl div footer form header main nav ol
 BOILERPLATE_TAGS = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
 )
+#: Elements whose text is never shown.
+INVISIBLE_TAGS = frozenset("head iframe noscript object script style svg template".split())
 #: Words in an element's class, id or role that mark menus, adverts, notices, side matter or readers' comments.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -38,6 +40,7 @@ BOILERPLATE_WORDS = frozenset(
 MATCHED_DEPTH = 60
 _HEADERS = frozenset(["header", "masthead"])
 _WORD = re.compile(r"[a-z0-9]+")
+_DIGITS = re.compile(r"\d+")
 
 
 class Node:
@@ -76,7 +79,8 @@ class _Builder(HTMLParser):
                 break
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         marks = frozenset(_WORD.findall(named)) & BOILERPLATE_WORDS if named else frozenset()
-        node = Node(tag, f"{tag} {named}" if named else tag, marks=marks)
+        # Names such as post-123 differ from page to page but for their digits.
+        node = Node(tag, f"{tag} {_DIGITS.sub('', named)}" if named else tag, marks=marks)
         self.open[-1].children.append(node)
         if node.holds_article:
             for above in self.open:
@@ -125,13 +129,11 @@ def _score(a: Node, b: Node, known: dict[tuple[int, int], int], depth: int = 0)
 
 
 def aligned(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of text nodes that simple tree matching puts in the same place of two pages."""
+    """Pairs of nodes that simple tree matching puts in the same place of two pages, outer ones first."""
     found, todo, known = [], [(a, b)], {}
     while todo:
         a, b = todo.pop()
-        if not a.tag:
-            found.append((a, b))
-            continue
+        found.append((a, b))
         xs, ys = a.children, b.children
         start, most = 0, min(len(xs), len(ys))
         while start < most and xs[start].label == ys[start].label:
