@@ -493,3 +493,11 @@ def stream_magnitude_revisions(spark: SparkSession, tables_dir: str) -> DataFram
     return feed_stream.stream_magnitude_revisions(
         spark, tables_dir, catalog(spark, tables_dir), job_folder(spark, "stream-revisions"), pattern=RESPONSES_FILE
     )
+
+
+def stream_swarm_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earthquake swarms among the fed events: three or more in a cell of a degree, each within an hour of the last."""
+    from quakecat.session import job_folder
+    from quakecat.streaming import swarm_stream
+
+    return swarm_stream.stream_swarm_alerts(spark, tables_dir, job_folder(spark, "stream-swarms"), pattern=RESPONSES_FILE)
