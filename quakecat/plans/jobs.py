@@ -346,6 +346,14 @@ def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tiles.map_tiles(catalog(spark, tables_dir))
 
 
+def catalog_by_place_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and bounds of each file of the catalog, once it is stored by place and time."""
+    from quakecat.session import job_folder
+    from quakecat.sources import placed_table
+
+    return placed_table.store_by_place_and_time(catalog(spark, tables_dir), job_folder(spark, "placed")).drop("file")
+
+
 def event_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived ids grouped by the earthquake that they mean."""
     from quakecat.operators import aliases
