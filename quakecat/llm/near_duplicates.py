@@ -104,20 +104,26 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     both = texts.join(F.broadcast(named) if named.count() <= BROADCAST_ROWS else named, "id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, own = None, np.empty(0, np.uint64)
+        centre, own, partners = None, [], False
         for batch in batches:
             found: tuple[list, list] = ([], [])
             named = (batch.column(c).to_pylist() for c in ("a", "b"))
             for a, b, other in zip(*named, shingle_sets(batch.column("text"), shingle_words), strict=True):
-                if b is None:
-                    centre, own = a, other
+                if b is None:  # an id that several texts share has a set for each
+                    if centre != a or partners:
+                        centre, own, partners = a, [], False
+                    if not any(np.array_equal(other, known) for known in own):
+                        own.append(other)
                     continue
+                partners = True
                 if centre != a:
                     raise RuntimeError(f"the text of document {a} is missing beside its partners")
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(other) - shared):
-                    found[0].append(a)
-                    found[1].append(b)
+                for known in own:
+                    shared = len(np.intersect1d(known, other, assume_unique=True))
+                    if 100 * shared >= percent * (len(known) + len(other) - shared):
+                        found[0].append(a)
+                        found[1].append(b)
+                        break
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
     ordered = both.repartition("a", "portion").sortWithinPartitions("a", "portion", F.asc_nulls_first("b"))

@@ -112,3 +112,11 @@ def test_close_vectors_match_brute_force(spark):
     for k in range(len(odd)):
         assert tuple(found[5000 + k]) == (5000 + k, 0, 5000 + k, True)
     assert tuple(found[None]) == (None, 0, None, False)
+
+
+def test_near_copies_of_every_text_that_an_id_has(spark):
+    texts = {name: " ".join(f"{name}{n}" for n in range(60)) for name in "abc"}
+    rows = [(1, texts[name]) for name in "abc"] + [(2 + n, f"{texts[name]} more") for n, name in enumerate("abc")] + [(9, "alone here")]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates(spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert len(found) == len(rows) and {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (9, 9)}
