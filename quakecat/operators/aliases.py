@@ -17,9 +17,14 @@ def event_aliases(features: DataFrame) -> DataFrame:
     """
     listed = F.transform(F.split(F.coalesce("ids", F.lit("")), ","), lambda entry: F.regexp_replace(entry, r"(?U)^\s+|\s+$", ""))
     others = F.filter(listed, lambda entry: entry != "")
-    # An id is also tied to itself, so that one without others has a group of its own.
-    ties = features.where("id is not null").select("id", F.explode(F.array_union(F.array("id"), others)).alias("other")).distinct()
-    groups = connected_components(ties, "id", "other").withColumnRenamed("node", "id")
-    archived = features.select("id").distinct().join(groups, "id")
-    events = archived.groupBy("component").agg(F.min("id").alias("event_id"), F.count(F.lit(1)).alias("archived_ids"))
-    return archived.join(events, "component").select("id", "event_id", "archived_ids")
+    archived = features.where("id is not null")
+    # An id is also tied to itself, so that rows that list it are tied to its own.
+    ties = archived.select("id", F.explode(F.array_union(F.array("id"), others)).alias("other"))
+    # Most listed ids stand in the rows of one archived id and tie nothing. The others tie all ids that list
+    # them to the smallest of these, so only archived ids that have company are grouped.
+    shared = ties.groupBy("other").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    links = ties.join(shared.select("other", "first"), "other").where("id > first").select("id", "first")
+    groups = connected_components(links, "id", "first").select(F.col("node").alias("id"), F.col("component").alias("event_id"))
+    sizes = groups.groupBy("event_id").agg(F.count(F.lit(1)).alias("archived_ids"))
+    grouped = archived.select("id").distinct().join(groups.join(sizes, "event_id"), "id", "left")
+    return grouped.select("id", F.coalesce("event_id", "id").alias("event_id"), F.coalesce("archived_ids", F.lit(1)).cast("bigint").alias("archived_ids"))

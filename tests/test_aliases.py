@@ -2,6 +2,7 @@
 
 import random
 
+from quakecat.operators import aliases
 from quakecat.operators.aliases import event_aliases
 
 
@@ -23,3 +24,13 @@ def test_ties_chain_over_ids_that_are_not_archived(spark):
     found = event_aliases(spark.createDataFrame(rows, "id string, ids string")).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(known)
     assert max(n for *_, n in expected) > 2
+
+
+def test_only_ids_with_company_are_grouped(spark, monkeypatch):
+    ties = []
+    group = aliases.connected_components
+    monkeypatch.setattr(aliases, "connected_components", lambda edges, *names: ties.append(edges.count()) or group(edges, *names))
+    rows = [(f"aa{n:02d}", f",aa{n:02d},own{n},other{n},") for n in range(50)] + [("bb", ",own7,")]
+    found = {r.id: (r.event_id, r.archived_ids) for r in event_aliases(spark.createDataFrame(rows, "id string, ids string")).collect()}
+    assert found == {f"aa{n:02d}": (f"aa{n:02d}", 1 + (n == 7)) for n in range(50)} | {"bb": ("aa07", 2)}
+    assert ties == [1]
