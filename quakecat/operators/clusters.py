@@ -9,13 +9,16 @@ cells instead of events:
 1. Every event falls in a cell: a cube on the sphere of side `max_km / sqrt(3)` (slightly less) and
    a time bucket `max_seconds` wide. Any two events in one cell are linked, so a cell is a clique
    and joins a cluster as a whole. A cell is named by its smallest event id.
-2. Each cell is paired with the neighbouring cells that its events' bounding box can reach (half
-   of the neighbourhood, so each pair is seen once). One real pair of events, the two cells'
-   smallest ids, is tested exactly. If it is linked, or both cells hold a single event, the pair is
-   decided.
-3. Undecided pairs are settled from the events themselves. Each side is cut into chunks of at most
-   about `chunk_points` events, and a vectorised test runs per pair of chunks. It returns at most
-   one link, so no group is unbounded and no pair list is materialised.
+2. Cells are gathered in blocks of several cubes and time buckets. Each cell is compared with the cells
+   of its own block and of those neighbouring blocks that its events' bounding box can reach (half of
+   the neighbourhood, so each pair is seen once). Blocks are much larger than the link distance, so a cell
+   is copied to few of them, and a block holds a bounded number of cells. One real pair of events, the
+   two cells' smallest ids, is tested exactly. If it is linked, or both cells hold a single event, the
+   pair is decided.
+3. Undecided pairs are settled from the events themselves. Where two cells have at most `chunk_points`
+   pairs of events, a join tests these. Otherwise each side is cut into chunks of at most about
+   `chunk_points` events, and a vectorised test runs per pair of chunks. It returns at most one link,
+   so no group is unbounded and no pair list is materialised.
 4. The cell links go through distributed connected components. The smallest cell name of a
    component is its smallest event id.
 """
@@ -38,13 +41,17 @@ LINK_SECONDS = 3600.0
 LINK_KM = 50.0
 CHUNK_POINTS = 4096
 KEY = ["fx", "fy", "fz", "tb"]
+# A block is so many cubes wide and so many time buckets long.
+BLOCK_CUBES = 8
+BLOCK_BUCKETS = 4
+BLOCK = ["bx", "by", "bz", "bt"]
 # Allowance for rounding when a straight-line lower bound is compared with the link distance.
 CHORD_SLACK_KM = 1e-6
 
 
 def _neighbour_offsets(df: DataFrame, side_km: float, max_km: float, time_reach: int) -> DataFrame:
-    """`df` with one row per offset (o_dt, o_i, o_j, o_k) to a later cell (in tuple order) that can
-    hold a partner: cubes whose nearest faces are within `max_km`, buckets within `time_reach`.
+    """`df` with one row per offset (o_dt, o_i, o_j, o_k) to a later cell or block (in tuple order) that
+    can hold a partner: cubes whose nearest faces are within `max_km`, buckets within `time_reach`.
 
     The offsets are numbered in mixed radix, so "later in tuple order" is "larger number", and they
     come from one generated sequence rather than a literal array.
@@ -76,6 +83,19 @@ def _box_gap_km(a: str, b: str) -> F.Column:
     return F.sqrt(sum(p * p for p in parts))
 
 
+def _in_reachable_blocks(cells: DataFrame, block_km: float, block_us: int, max_km: float, max_us: int) -> DataFrame:
+    """`cells` in their own block (`own` is true) and in each later block that their bounding box a_min*, a_max* can reach."""
+    names = [c for c in cells.columns if c not in BLOCK]
+    offsets = _neighbour_offsets(cells.sparkSession.range(1), block_km, max_km, math.ceil(max_us / block_us)).drop("id")
+    later = cells.crossJoin(F.broadcast(offsets)).select(
+        *[(F.col(b) + F.col(o)).alias(b) for b, o in zip(BLOCK, ["o_i", "o_j", "o_k", "o_dt"])], *names
+    )
+    gaps = [_gap(F.col(f"a_min{c}"), F.col(f"a_max{c}"), F.col(f"b{c}") * block_km, (F.col(f"b{c}") + 1) * block_km) for c in "xyz"]
+    time_gap = _gap(F.col("a_mint"), F.col("a_maxt"), F.col("bt") * block_us, (F.col("bt") + 1) * block_us - 1)
+    later = later.where((F.sqrt(sum(g * g for g in gaps)) <= max_km + CHORD_SLACK_KM) & (time_gap <= max_us))
+    return later.withColumn("own", F.lit(False)).unionByName(cells.withColumn("own", F.lit(True)))
+
+
 def _any_link(max_us: int, max_km: float):
     """Pandas function: one (node_a, node_b) row if any event of side 0 is linked to one of side 1."""
 
@@ -121,7 +141,6 @@ def close_event_clusters(
     side = clique_cell_km(max_km)
     max_us = int(round(max_seconds * 1_000_000))
     width = max(1, int(math.floor(max_seconds * 1_000_000)))
-    time_reach = math.ceil(max_us / width)
     x, y, z = sphere_xyz(F.col("lat"), F.col("lon"))
 
     pts = (
@@ -139,43 +158,30 @@ def close_event_clusters(
     pts = reliable_checkpoint(pts)
 
     bbox = [F.min(c).alias(f"min{c}") for c in ("x", "y", "z", "t")] + [F.max(c).alias(f"max{c}") for c in ("x", "y", "z", "t")]
-    # The cell table is small in bytes, so adaptive execution would coalesce it into very few
-    # partitions, yet each cell is copied to about ninety neighbours next. A fixed partition count
-    # keeps that copy spread over every task.
+    # A fixed partition count keeps the comparison of cells spread over every task, although the cells
+    # are small in bytes. Dealing them out by block saves a shuffle of one side of that join.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = [F.floor(F.col(c) / size).alias(b) for b, c, size in zip(BLOCK, KEY, [BLOCK_CUBES] * 3 + [BLOCK_BUCKETS])]
     cells = reliable_checkpoint(
         pts.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "t", "lat", "lon")).alias("rep"), *bbox)
-        .repartition(parts, *KEY)
+        .select("*", *blocks)
+        .repartition(parts, *BLOCK)
     )
 
-    # Step 2: candidate neighbour cells reachable from each cell's bounding box.
-    a_cols = [F.col(c).alias(f"a_{c}") for c in cells.columns]
-    spread = _neighbour_offsets(cells.select(*a_cols), side, max_km, time_reach).select(
-        *[f"a_{c}" for c in cells.columns],
-        (F.col("a_fx") + F.col("o_i")).alias("fx"),
-        (F.col("a_fy") + F.col("o_j")).alias("fy"),
-        (F.col("a_fz") + F.col("o_k")).alias("fz"),
-        (F.col("a_tb") + F.col("o_dt")).alias("tb"),
-    )
-    cube_gaps = [
-        _gap(F.col(f"a_min{c}"), F.col(f"a_max{c}"), F.col(f"f{c}") * side, (F.col(f"f{c}") + 1) * side) for c in "xyz"
-    ]
-    bucket_gap = _gap(F.col("a_mint"), F.col("a_maxt"), F.col("tb") * width, (F.col("tb") + 1) * width - 1)
-    spread = spread.where(
-        (F.sqrt(sum(g * g for g in cube_gaps)) <= max_km + CHORD_SLACK_KM) & (bucket_gap <= max_us)
-    )
-    # Neither side has a size bound, and the exploded side is many times the cells, so the join
-    # shuffles both on the cell key and builds its hash table from the cells.
-    b_cells = cells.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in cells.columns if c not in KEY])
+    # Step 2: each cell in its own block and in the later blocks reachable from its bounding box.
+    a_cells = cells.select(*BLOCK, *[F.col(c).alias(f"a_{c}") for c in cells.columns if c not in BLOCK])
+    spread = _in_reachable_blocks(a_cells, side * BLOCK_CUBES, width * BLOCK_BUCKETS, max_km, max_us)
+    # Neither side has a size bound, so the join is dealt out by block and builds its hash table from the cells.
+    b_cells = cells.select(*BLOCK, *[F.col(c).alias(f"b_{c}") for c in cells.columns if c not in BLOCK])
     pairs = (
-        spread.join(b_cells.hint("shuffle_hash"), KEY)
+        spread.join(b_cells.hint("shuffle_hash"), BLOCK)
         .where(
-            (_box_gap_km("a_", "b_") <= max_km + CHORD_SLACK_KM)
+            (~F.col("own") | (F.col("a_rep.id") < F.col("b_rep.id")))
+            & (_box_gap_km("a_", "b_") <= max_km + CHORD_SLACK_KM)
             & (_gap(F.col("a_mint"), F.col("a_maxt"), F.col("b_mint"), F.col("b_maxt")) <= max_us)
         )
-        .withColumnRenamed("fx", "b_fx").withColumnRenamed("fy", "b_fy")
-        .withColumnRenamed("fz", "b_fz").withColumnRenamed("tb", "b_tb")
+        .drop("own", *BLOCK)
     )
     rep_linked = (F.abs(F.col("a_rep.t") - F.col("b_rep.t")) <= max_us) & (
         haversine_km(F.col("a_rep.lat"), F.col("a_rep.lon"), F.col("b_rep.lat"), F.col("b_rep.lon")) <= max_km
@@ -184,7 +190,7 @@ def close_event_clusters(
     pairs = reliable_checkpoint(pairs.withColumn("rep_linked", rep_linked))
     rep_edges = pairs.where("rep_linked").select(F.col("a_rep.id").alias("src"), F.col("b_rep.id").alias("dst"))
 
-    # Step 3: settle the remaining pairs from the events, chunk pair by chunk pair.
+    # Step 3: settle the remaining pairs from the events, by a join or chunk pair by chunk pair.
     undecided = pairs.where(~F.col("rep_linked") & ((F.col("a_n") > 1) | (F.col("b_n") > 1))).select(
         F.col("a_rep.id").alias("node_a"),
         F.col("b_rep.id").alias("node_b"),
@@ -192,20 +198,40 @@ def close_event_clusters(
         F.ceil(F.col("b_n") / chunk_points).alias("k_b"),
         *[F.col(f"{s}_{c}") for s in "ab" for c in KEY],
         *[F.col(f"{s}_{m}{c}") for s in "ab" for m in ("min", "max") for c in ("x", "y", "z", "t")],
+        (F.col("a_n") * F.col("b_n") <= chunk_points).alias("few"),
     )
 
-    def side_rows(own: str, other: str, side_no: int) -> DataFrame:
-        own_pts = pts.select(*[F.col(c).alias(f"{own}_{c}") for c in KEY], "id", "t", "lat", "lon", "x", "y", "z")
+    def reaches(other: str) -> F.Column:
+        """Whether the event t, x, y, z is near enough to the other cell's bounding box."""
         gaps = [_gap(F.col(c), F.col(c), F.col(f"{other}_min{c}"), F.col(f"{other}_max{c}")) for c in "xyz"]
-        reach = (F.sqrt(sum(g * g for g in gaps)) <= max_km + CHORD_SLACK_KM) & (
+        return (F.sqrt(sum(g * g for g in gaps)) <= max_km + CHORD_SLACK_KM) & (
             _gap(F.col("t"), F.col("t"), F.col(f"{other}_mint"), F.col(f"{other}_maxt")) <= max_us
         )
+
+    def points_of(own: str, *columns: str) -> DataFrame:
+        return pts.select(*[F.col(c).alias(f"{own}_{c}") for c in KEY], *columns)
+
+    from_a = (
+        undecided.where("few")
+        .join(points_of("a", "t", "lat", "lon", "x", "y", "z"), [f"a_{c}" for c in KEY])
+        .where(reaches("b"))
+        .select("node_a", "node_b", *[f"b_{c}" for c in KEY], F.col("t").alias("t_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    )
+    few_edges = (
+        from_a.join(points_of("b", "t", "lat", "lon"), [f"b_{c}" for c in KEY])
+        .where((F.abs(F.col("t_a") - F.col("t")) <= max_us) & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat"), F.col("lon")) <= max_km))
+        .select(F.col("node_a").alias("src"), F.col("node_b").alias("dst"))
+        .distinct()
+    )
+
+    def side_rows(own: str, other: str, side_no: int) -> DataFrame:
         own_chunk = F.pmod(F.xxhash64("id"), F.col(f"k_{own}"))
         other_chunks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"k_{other}") - 1))
         chunk_a, chunk_b = (own_chunk, other_chunks) if own == "a" else (other_chunks, own_chunk)
         return (
-            undecided.join(own_pts, [f"{own}_{c}" for c in KEY])
-            .where(reach)
+            undecided.where("not few")
+            .join(points_of(own, "id", "t", "lat", "lon", "x", "y", "z"), [f"{own}_{c}" for c in KEY])
+            .where(reaches(other))
             .select("node_a", "node_b", chunk_a.alias("chunk_a"), chunk_b.alias("chunk_b"),
                     F.lit(side_no).alias("side"), "t", "lat", "lon")
         )
@@ -219,7 +245,7 @@ def close_event_clusters(
     )
 
     # Step 4: components over cells, then back to events.
-    components = connected_components(rep_edges.unionByName(point_edges), "src", "dst")
+    components = connected_components(rep_edges.unionByName(few_edges).unionByName(point_edges), "src", "dst")
     named = (
         cells.select(*KEY, F.col("rep.id").alias("node"), "n")
         .join(components, "node", "left")

@@ -9,7 +9,7 @@ import pytest
 
 from quakecat.operators.catalog_ops import newest_per_id
 from quakecat.functions.geo import clique_cell_km
-from quakecat.operators.clusters import CLOSE_EVENT_CLUSTERS_SQL, _neighbour_offsets, close_event_clusters
+from quakecat.operators.clusters import BLOCK, CLOSE_EVENT_CLUSTERS_SQL, _in_reachable_blocks, _neighbour_offsets, close_event_clusters
 from quakecat.operators.components import connected_components
 from quakecat.operators.curate import curate
 from quakecat.plans import jobs
@@ -184,3 +184,20 @@ def test_neighbour_offsets_match_enumeration(spark, max_km, time_reach):
     rows = _neighbour_offsets(spark.range(1), side, max_km, time_reach).collect()
     assert {(x.o_dt, x.o_i, x.o_j, x.o_k) for x in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_cells_are_copied_to_few_blocks(spark):
+    """Single events all over the globe: on average a cell stands in fewer than four blocks, its own among them."""
+    rng = random.Random(3)
+    km, us = 230.0, 4 * 3_600_000_000
+    rows = []
+    for i in range(2000):
+        v = [rng.gauss(0, 1) for _ in range(3)]
+        p = [6371.0 * c / math.sqrt(sum(c * c for c in v)) for c in v]
+        t = rng.randrange(10**15)
+        rows.append((*[math.floor(c / km) for c in p], t // us, i, *p, *p, t, t))
+    box = ", ".join(f"a_{m}{c} double" for m in ("min", "max") for c in "xyz")
+    cells = spark.createDataFrame(rows, ", ".join(f"{b} bigint" for b in BLOCK) + f", a_id int, {box}, a_mint bigint, a_maxt bigint")
+    found = _in_reachable_blocks(cells, km, us, 50.0, 3_600_000_000)
+    assert found.where("own").count() == 2000
+    assert found.count() < 4 * 2000
