@@ -7,6 +7,8 @@ through one boundary, the ids before it are final and leave the window.
 
 For a model trained by merging pairs, a path survives when merging would produce each of its neighbouring
 pieces as they are. One path per position does, and it holds the ids the merges give for the text so far.
+
+New words take this walk side by side (see piece_walk), and stretches too long for that take it alone.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakecat.llm.piece_walk import PieceWalk
 from quakecat.llm.words import WordMemory, joined_values, split_words, text_portions
 
 _SPACE = "▁"
 #: White space before a word belongs to it.
 _SPACED_WORDS = re.compile(" +[^ ]*")
+#: Characters of a word that are walked over side by side with others, and of all words in one batch.
+_PART, _AT_ONCE = 512, 1 << 16
 
 
 class PieceEncoder:
@@ -37,7 +43,7 @@ class PieceEncoder:
     def __init__(self, path: str, max_words: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
-        self._model = model = SentencePieceProcessor(model_file=path)
+        model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i) for i in range(size)]
         self._score = {model.id_to_piece(i): model.get_score(i) for i in range(size) if not special[i]}
@@ -48,10 +54,10 @@ class PieceEncoder:
         self._inside = {p[k : k + 2] for p in self._id for k in range(len(p) - 1)}
         if any(_SPACE in p.lstrip(_SPACE) for p in self._id) or len(set(self._bytes)) < 256:
             raise ValueError(f"{path}: pieces have to end before white space, with a piece for each byte")
-        self._words = WordMemory(lambda words: [self._word(w) for w in words], max_words)
-        self._short_segment = lru_cache(max_words)(self._encode_segment)
+        self._words = WordMemory(self._encode_words, max_words)
         self._edges = lru_cache(2 * size)(self._edge_parts)
         self._stays_apart = lru_cache(100_000)(self._never_joined)
+        self._walk = PieceWalk(self._id, self._score, self._edge_parts, self._bytes)
         if model.encode(" a  b") != np.frombuffer(self.encode(" a  b"), "<u4").tolist():
             raise ValueError(f"{path}: its normalisation isn't plain text with one space before it")
 
@@ -132,36 +138,59 @@ class PieceEncoder:
             ids += [self._id[piece]] if piece in self._id else [self._bytes[b] for b in piece.encode("utf-8", "replace")]
         return np.array(ids, "<u4").tobytes()
 
-    def _segment(self, text: str) -> bytes:
-        return self._short_segment(text) if len(text) <= 64 else self._encode_segment(text)
+    def _parts(self, text: str) -> Iterator[str]:
+        """`text` in parts of `_PART` characters and a few more, cut only where no piece can reach across."""
+        start = 0
+        for k in range(1, len(text)):
+            if k - start >= _PART and text[k - 1 : k + 1] not in self._inside:
+                yield text[start:k]
+                start = k
+        yield text[start:]
+
+    def _side_by_side(self, texts: list[str]) -> list[bytes]:
+        batch = np.cumsum([len(t) for t in texts]) // _AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(cuts, cuts[1:], strict=False) for ids in self._walk.encode(texts[a:b])]
+
+    def _encode_long(self, text: str) -> bytes:
+        """As _encode_words() for one text. Only parts that can't be cut for long are walked over alone."""
+        parts = list(self._parts(text))
+        short = iter(self._side_by_side([p for p in parts if len(p) <= 2 * _PART]))
+        return b"".join(next(short) if len(p) <= 2 * _PART else self._encode_segment(p) for p in parts)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        texts = [_SPACE + w if w[:1] != " " else w.replace(" ", _SPACE) for w in words]
+        short = iter(self._side_by_side([t for t in texts if len(t) <= _PART]))
+        return [next(short) if len(t) <= _PART else self._encode_long(t) for t in texts]
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text that isn't empty; those after more than one space, or none, keep their spaces."""
+        text = text.replace(_SPACE, " ")  # the model can't tell the two apart
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            return [w if w.startswith("  ") or w == " " else w[1:] for w in _SPACED_WORDS.findall(" " + text)]
+        return text.split(" ")
 
-    def _word(self, word: str) -> bytes:
-        text = _SPACE + word if word[:1] != " " else word.replace(" ", _SPACE)
-        cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self._inside]
-        return b"".join(self._segment(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True))
+    def _join(self, texts: list[list[str]]) -> Iterator[bytes]:
+        different = list(dict.fromkeys(chain.from_iterable(texts)))
+        ids = dict(zip(different, self._words.of(different), strict=True))
+        return (b"".join(map(ids.__getitem__, words)) for words in texts)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-        if not text:
-            return b""
-        text = text.replace(_SPACE, " ")  # the model can't tell the two apart
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            words = [w if w.startswith("  ") or w == " " else w[1:] for w in _SPACED_WORDS.findall(" " + text)]
-        else:
-            words = text.split(" ")
-        different = list(dict.fromkeys(words))
-        return b"".join(map(dict(zip(different, self._words.of(different), strict=True)).__getitem__, words))
+        return next(self._join([self._split(text)])) if text else b""
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """encode() of each text; every distinct word of texts without runs of spaces is looked up once."""
         spaced = pc.fill_null(pc.match_substring_regex(texts, f"^ |  | $|{_SPACE}"), False).to_numpy(zero_copy_only=False)
         plain, row = pc.if_else(pa.array(spaced), pa.scalar("", pa.string()), texts), 0
+        portions = text_portions(iter([texts.filter(pa.array(spaced))]), at_once=1 << 20)
+        others = (ids for part in portions for ids in self._join([self._split(t) for t in part.to_pylist()]))
         for found in split_words(plain, lambda t: pc.split_pattern(t, " "), keep_empty=True):
             ids = self._words.of([w or " " for w in found.words])
-            if "" in found.words:  # the place of a text with runs of spaces, which is encoded below
+            if "" in found.words:  # the place of a text with runs of spaces, which is encoded apart
                 ids[found.words.index("")] = b""
             for whole in joined_values(found, ids):
-                yield self.encode(texts[row].as_py()) if spaced[row] else whole
+                yield next(others) if spaced[row] else whole
                 row += 1
 
 
@@ -200,7 +229,7 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "i
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(model)
-        for batch in text_portions(batches):
+        for batch in text_portions(batches, at_once=1 << 20):
             found = list(encoder.encode_all(batch))
             ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))

@@ -41,6 +41,19 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(spark):
     assert {r["doc_id"]: r["text"] for r in decoded.collect()} == {i: t or "" for i, t in enumerate([*texts, None])}
 
 
+def test_new_words_take_the_walk_together(monkeypatch):
+    library, codec, draw = SentencePieceProcessor(model_file=PIECES), piece_codec.PieceEncoder(PIECES, max_words=50), random.Random(3)
+    alone = []
+    monkeypatch.setattr(codec, "stream", lambda text, walk=codec.stream: alone.append(text) or walk(text))
+    words = ["".join(draw.choices("abcdehinorstuABC.,-_/é日🙂", k=draw.randint(1, 40))) for _ in range(3000)]
+    texts = [" ".join(words[:1500]), "  ".join(words[1500:]), "".join(words), "日本語の文章です。" * 300]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(pa.array(texts))] == library.encode(texts)
+    assert not alone
+    # Every neighbour could join here, so this one can't be cut.
+    assert np.frombuffer(codec.encode("a" * 3000), "<u4").tolist() == library.encode("a" * 3000)
+    assert len(alone) == 1
+
+
 def test_pieces_leave_the_window_before_the_text_ends():
     codec = piece_codec.piece_encoder(PIECES)
     read = 0
