@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakecat.llm.words import WordMemory, Words, split_words, text_portions
+from quakecat.llm.words import Words, WordTable, split_words, text_portions
 
 #: Hash buckets, length of a vector, lengths of character n-grams.
 BUCKETS, DIMS, GRAMS = 1 << 17, 16, (2, 3, 4)
 #: Labelled documents that a model is fitted on at most, half of them from each class where there are enough.
 MAX_TRAINING_DOCS = 4000
+#: Characters of words whose n-grams are held at once: each takes over 100 bytes until its word is scored.
+_CHARS_AT_ONCE = 1 << 17
 
 
 #: Two marks count as words: one that opens every document, as so many words, so that a few words alone don't
@@ -78,8 +80,14 @@ class QualityModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The mean evidence of each word's buckets."""
-        buckets, owner = word_features(words)
-        return np.bincount(owner, self.evidence[buckets], len(words)) / np.bincount(owner, minlength=len(words))
+        portion = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // _CHARS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(words)]
+        scores = np.empty(len(words))
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start < end:
+                buckets, owner = word_features(words[start:end])
+                scores[start:end] = np.bincount(owner, self.evidence[buckets], end - start) / np.bincount(owner, minlength=end - start)
+        return scores
 
     def log_odds(self, found: Words, scores: np.ndarray) -> np.ndarray:
         """Of class 1 against class 0 for each text of `found`; `scores` has those of its words."""
@@ -159,9 +167,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
 
     def chances(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = spread.value
-        known = WordMemory(lambda words: own.word_scores(words).tolist())
+        known = WordTable(lambda words: pa.array(own.word_scores(words.to_numpy(zero_copy_only=False).tolist())))
         for batch in text_portions(texts):
-            odds = [own.log_odds(found, np.array(known.of(found.words), float)) for found in split_words(batch)]
+            odds = [own.log_odds(found, known.of(pa.array(found.words, pa.string())).to_numpy()) for found in split_words(batch)]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([[], *odds]), -500, 500))), pa.float64())
 
     return docs.withColumn(score, F.arrow_udf(chances, "double")(F.col(text).cast("string")))

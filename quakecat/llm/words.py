@@ -35,7 +35,7 @@ def split_words(
         lists = split(texts.slice(start, end - start))
         ends = lists.offsets.to_numpy().astype(np.int64)
         found = lists.flatten().dictionary_encode()
-        codes, words = found.indices.to_numpy(zero_copy_only=False), found.dictionary.to_pylist()
+        codes, words = found.indices.to_numpy(zero_copy_only=False), found.dictionary.to_numpy(zero_copy_only=False).tolist()
         ends -= ends[0]
         if not keep_empty and "" in words:
             real = codes != words.index("")
@@ -91,11 +91,42 @@ class WordMemory[T]:
         return values
 
 
-def joined_values(found: Words, values: list[bytes]) -> Iterator[bytes]:
+class WordTable:
+    """What is known of the `most` words that came up last, in two Arrow arrays instead of an object for each word.
+
+    `learn` gives the values of an array of different words. Words of more than `longest` bytes are never kept, so
+    the table has a bound in bytes too.
+    """
+
+    def __init__(self, learn: Callable[[pa.Array], pa.Array], most: int = 150_000, longest: int = 64):
+        self._learn, self._most, self._longest = learn, most, longest
+        self._words: pa.Array | None = None
+        self._values: pa.Array | None = None
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """The value of each of the different `words`; unknown ones are learned together."""
+        if self._words is None:
+            self._words, self._values = words.slice(0, 0), self._learn(words.slice(0, 0))
+        at = pc.fill_null(pc.index_in(words, value_set=self._words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        unknown = at < 0
+        at[unknown] = len(self._words) + np.arange(unknown.sum())
+        new = words.filter(pa.array(unknown))
+        known = pa.concat_arrays([self._words, new])
+        values = pa.concat_arrays([self._values, self._learn(new)])
+        rest = np.ones(len(known), bool)
+        rest[at] = False
+        short = pc.less_equal(pc.binary_length(words), self._longest).to_numpy(zero_copy_only=False)
+        kept = pa.array(np.concatenate([at[short], np.flatnonzero(rest)])[: self._most])
+        self._words, self._values = known.take(kept), values.take(kept)
+        return values.take(pa.array(at))
+
+
+def joined_values(found: Words, values: list[bytes] | pa.Array) -> Iterator[bytes]:
     """For each text the values of its words in a row; `values` has one for each of `found.words`."""
-    sizes = np.array([len(v) for v in values], np.int64)[found.codes] if values else np.empty(0, np.int64)
+    values = values.cast(pa.large_binary()) if isinstance(values, pa.Array) else pa.array(values, pa.large_binary())
+    sizes = pc.binary_length(values).to_numpy(zero_copy_only=False)[found.codes]
     at = np.concatenate([[0], np.cumsum(sizes)])[found.ends]
-    whole = pa.array(values, pa.large_binary()).take(pa.array(found.codes))
+    whole = values.take(pa.array(found.codes))
     data = whole.buffers()[2]
     view = memoryview(data) if data is not None else memoryview(b"")
     for start, end in zip(at, at[1:], strict=False):
