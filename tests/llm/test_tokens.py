@@ -31,6 +31,22 @@ def test_word_ids_are_the_tokenizers():
     assert found == [library.encode(t, add_special_tokens=False).ids for t in texts] + [[]]
 
 
+def test_words_stay_known_after_a_text_with_more_than_are_remembered(monkeypatch):
+    given, encode_all = [], WordEncoder._encode_all
+
+    def counted(self, texts, *more):
+        given.extend(w for t in texts for w in t.split())
+        return encode_all(self, texts, *more)
+
+    monkeypatch.setattr(WordEncoder, "_encode_all", counted)
+    encoder = WordEncoder(WORDS, max_words=50)
+    text = pa.array([" ".join(a + b for a in "abcdefgh" for b in "abcdefghij")])
+    first = list(encoder.encode(text))
+    given.clear()
+    assert list(encoder.encode(text)) == first
+    assert len(given) == 30
+
+
 def test_piece_ids_are_the_models_and_decode_to_the_text(spark):
     library, texts = SentencePieceProcessor(model_file=PIECES), odd_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, None])], "doc_id long, text string, ids string")
