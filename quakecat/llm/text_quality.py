@@ -16,6 +16,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,8 +154,11 @@ def train_quality_model(
 
     kind = dict(rows.dtypes)["_id"]
     made = rows.select("_id", "_text", "_label").mapInArrow(featured, f"id {kind}, used binary, weights binary, label int")
-    got = sorted(made.collect(), key=lambda r: (r["id"], r["label"], r["used"]))
-    return fit([(np.frombuffer(r["used"], np.int32), np.frombuffer(r["weights"], np.float32), r["label"]) for r in got])
+    got = made.toArrow()  # passed on task by task, where collect() would first gather all rows in the JVM
+    order = pc.sort_indices(got, [(key, "ascending") for key in ("id", "label", "used")]).to_pylist()
+    used, weights = ([np.frombuffer(x.as_buffer(), kind) for x in got[name]] for name, kind in (("used", np.int32), ("weights", np.float32)))
+    classes = got["label"].to_pylist()
+    return fit([(used[n], weights[n], classes[n]) for n in order])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:

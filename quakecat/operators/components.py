@@ -7,6 +7,9 @@ with a huge number of neighbours is a hot key only in `groupBy(...).min`, which
 in joins against a one-row-per-node table, which adaptive execution splits when skewed. Each round's
 edges are checkpointed to the shared checkpoint folder, so lineage stays short and lost executors
 recompute at most one round.
+
+An edge is stored once, as (u, v) with u > v. That is all both steps need, and it keeps the plan of a
+round, which Spark's driver holds and compiles, down to three joins.
 """
 
 from __future__ import annotations
@@ -20,27 +23,20 @@ from quakecat.session import reliable_checkpoint
 MAX_ROUNDS = 200
 
 
-def _both_ways(pairs: DataFrame, loops: bool = False) -> DataFrame:
-    """Undirected edge set stored once in each direction, without repeats (and self loops unless kept)."""
-    flipped = pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    both = pairs.unionByName(flipped)
-    return (both if loops else both.where(F.col("u") != F.col("v"))).distinct()
+def _lowest(d: DataFrame) -> DataFrame:
+    """The smallest neighbour `low` below each node that has any."""
+    return d.groupBy("u").agg(F.min("v").alias("low"))
 
 
 def _large_star(d: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest member of the node's neighbourhood."""
-    smallest = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    linked = d.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _both_ways(linked)
+    return d.join(_lowest(d).withColumnRenamed("u", "v"), "v", "left").select("u", F.coalesce("low", "v").alias("v")).distinct()
 
 
 def _small_star(d: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    lower = d.where(F.col("v") < F.col("u"))
-    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = lower.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    itself = smallest.select("u", F.col("m").alias("v"))
-    return _both_ways(neighbours.unionByName(itself))
+    ends = F.explode(F.array("u", "v")).alias("u")
+    return d.join(_lowest(d), "u").select(ends, F.col("low").alias("v")).where("u <> v").distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -49,17 +45,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     `component` is the smallest node of the node's component in the column type's natural order
     (for strings, binary order). Nodes must be non-null; duplicate and self edges are allowed.
     """
-    # Self loops stay in the first edge set only, so nodes that have nothing else keep a component.
-    d = reliable_checkpoint(_both_ways(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")), loops=True))
-    loops = d.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"))
+    ends = F.col(src), F.col(dst)
+    given = edges.where(ends[0].isNotNull() & ends[1].isNotNull()).select(F.greatest(*ends).alias("u"), F.least(*ends).alias("v"))
+    given = reliable_checkpoint(given.distinct())
+    d = given.where("u <> v")
     size = d.count()
     for _ in range(MAX_ROUNDS):
         nxt = reliable_checkpoint(_small_star(_large_star(d)))
         nxt_size = nxt.count()
         if nxt_size == size and nxt.join(d, ["u", "v"], "left_anti").limit(1).count() == 0:
             # A fixed point is a forest of stars, each centred on its smallest node.
-            star = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-            star = star.select(F.col("u").alias("node"), "component")
+            star = d.select(F.explode(F.array("u", "v")).alias("node"), F.col("v").alias("component")).distinct()
+            # Nodes that have nothing but a self loop keep a component.
+            loops = given.where("u = v").select(F.col("u").alias("node"))
             alone = loops.join(star, "node", "left_anti").select("node", F.col("node").alias("component"))
             return star.unionByName(alone)
         d, size = nxt, nxt_size

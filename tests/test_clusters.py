@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from quakecat.operators import components
 from quakecat.operators.catalog_ops import newest_per_id
 from quakecat.functions.geo import clique_cell_km
 from quakecat.operators.clusters import BLOCK, CLOSE_EVENT_CLUSTERS_SQL, _in_reachable_blocks, _neighbour_offsets, close_event_clusters
@@ -92,6 +93,13 @@ def test_components_of_numbers(spark):
     assert got == {3: 3, 5: 3, 9: 3, 10: 10, 11: 10, 7: 7}
 
 
+def test_a_round_of_components_has_a_small_plan(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "u bigint, v bigint")
+    components._small_star(components._large_star(links)).explain()
+    plan = capsys.readouterr().out
+    assert 1 <= plan.count("Join") <= 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_clusters_match_brute_force(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
