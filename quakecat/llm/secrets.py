op7_secrets: search each text once for long strings and score them in linear time

Symptom: The search for secrets took 428 CPU seconds a GB over 0.1 GB of documents, most of it in patterns tried on every text.
Evidence: Both passes ran a slow pattern for long strings over every text, the second one three more. The score of a string worked out its mean again for every character, so its cost grew with the square of the length.
Fix: One pattern that steps over short words says which texts have a long string; only those are searched for access keys, hexadecimal and random strings. The score uses plain sums, and each string is scored once.
Effect: at 0.6 GB of input CPU 1969 -> 565 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 153 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 17013 -> 3536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 368 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 318 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,9 +21,12 @@ KINDS = {
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 #: What a text has to contain for a kind to occur at all; spares the search for places in other texts.
-_HINTS = {"assign": KINDS["assign"][0], "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
+#: For `assign`, a look at the first letter spares trying each of the words at every character.
+_HINTS = {"assign": r"(?=[apstAPST])" + KINDS["assign"][0], "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
 RANDOM = "random"
 _CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: A text with a candidate. Shorter words are stepped over whole, so each character is looked at once.
+_HAS_CANDIDATE = r"^(?:[\w+/-]{0,19}+[^\w+/-]++)*+[\w+/-]{20}"
 #: Written words: chance that two of their characters are equal, and that neighbours differ in kind.
 EQUAL_IN_WORDS, SWITCH_IN_WORDS = 0.066, 0.15
 #: Accepted share of false discoveries among the strings reported as random.
@@ -49,20 +52,25 @@ def _places(text: Column, pattern: str, group: int, least: int, kind: str, rank:
     return F.aggregate(parts, begin, follow, lambda seen: seen["found"])
 
 
-def known_secrets(text: Column) -> Column:
-    """Spans of the known kinds, by start and then kind; `start` and `end` count code points."""
+def known_secrets(text: Column, has_candidate: Column | None = None) -> Column:
+    """Spans of the known kinds, by start and then kind; `start` and `end` count code points.
+
+    Whether the text has a candidate for a random string can be given if it is known.
+    """
+    has_candidate = text.rlike(_HAS_CANDIDATE) if has_candidate is None else has_candidate
     none = F.array().cast(_SPAN)
-    kinds = [
+    assign, access, hexadecimal = (
         F.when(text.rlike(_HINTS[kind]), _places(text, pattern, group, least, kind, rank)).otherwise(none)
         for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items())
-    ]
-    return F.array_sort(F.concat(*kinds))
+    )
+    # Access keys and hexadecimal strings are long enough to be candidates, too.
+    return F.when(has_candidate, F.array_sort(F.concat(assign, access, hexadecimal))).otherwise(assign)
 
 
 def randomness(token: Column) -> Column:
     """How surprising a string would be as written words: minus the power of ten of its p-value."""
     n = F.length(token).cast("double")
-    characters = F.regexp_extract_all(token, F.lit("(?s)."), F.lit(0))
+    characters = F.split(token, "")
     # The encoding that the string seems to be in, as the size of its alphabet.
     letters = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^[A-Z0-9]+=*$"), 32.0).otherwise(64.0)
 
@@ -86,16 +94,21 @@ def randomness(token: Column) -> Column:
     def add(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
+    # Sums of whole numbers only: a mean inside the functions would be worked out again for every character.
     following = F.concat(F.slice(codes, F.lit(2), F.size(codes)), F.slice(codes, 1, 1))
-    mean = add(codes) / n
-    together = add(F.zip_with(codes, following, lambda x, y: (x - mean) * (y - mean)))
-    alone = add(F.transform(codes, lambda x: (x - mean) * (x - mean)))
-    correlation = F.when(alone > 0, together / alone).otherwise(1.0)
+    squared_sum = F.pow(add(codes), F.lit(2.0))
+    together = n * add(F.zip_with(codes, following, lambda x, y: x * y)) - squared_sum
+    alone = n * add(F.transform(codes, lambda x: x * x)) - squared_sum
+    correlation = F.coalesce(F.try_divide(together, alone), F.lit(1.0))
 
-    z = (evenness + switches - correlation * F.sqrt(n)) / math.sqrt(3)
-    # The upper tail of the normal distribution, to within half a percent.
-    tail = z * z / 2 + F.log(math.sqrt(2 * math.pi) * (0.661 * z + 0.339 * F.sqrt(z * z + 5.51)))
-    return F.when(z > 0, tail / math.log(10)).otherwise(0.0)
+    def rarity(total: Column) -> Column:
+        z = total / math.sqrt(3)
+        # The upper tail of the normal distribution, to within half a percent.
+        tail = z * z / 2 + F.log(math.sqrt(2 * math.pi) * (0.661 * z + 0.339 * F.sqrt(z * z + 5.51)))
+        return F.when(z > 0, tail / math.log(10)).otherwise(0.0)
+
+    tests = F.array(evenness, switches, -correlation * F.sqrt(n))
+    return F.aggregate(tests, F.lit(0.0), lambda total, test: total + test, rarity)
 
 
 def _length_class(length: Column) -> Column:
@@ -109,7 +122,7 @@ def randomness_levels(docs: DataFrame, text: str = "text", share: float = FALSE_
     rounded up to tenths of a power of ten. Only counts of those reach the driver: some thousand rows.
     """
     token = F.explode(F.regexp_extract_all(F.col(text).cast("string"), F.lit(_CANDIDATE), F.lit(0)))
-    scored = docs.select(token.alias("token")).select(
+    scored = docs.where(F.col(text).cast("string").rlike(_HAS_CANDIDATE)).select(token.alias("token")).select(
         _length_class(F.length("token")).alias("length_class"),
         F.least(F.floor(randomness(F.col("token")) * _BINS_PER_POWER), F.lit(_LAST_BIN)).cast("int").alias("bin"),
     )
@@ -135,20 +148,25 @@ def find_secrets(docs: DataFrame, text: str = "text", known: str = "known_secret
     """
     levels = randomness_levels(docs, text)
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = docs.withColumn(known, known_secrets(whole))
+    # A column of its own, so that each text is searched for candidates once.
+    read = docs.withColumn("_has_candidate", whole.rlike(_HAS_CANDIDATE))
+    known_spans = known_secrets(whole, F.col("_has_candidate"))
     if not levels:
-        return found.withColumn(spans, F.col(known))
+        return read.withColumn(known, known_spans).withColumn(spans, F.col(known)).drop("_has_candidate")
     level = F.create_map(*(F.lit(x) for pair in levels.items() for x in pair))
 
     def is_random(span: Column) -> Column:
         token = F.substring(whole, span["start"] + 1, span["end"] - span["start"])
-        apart = ~F.exists(F.col(known), lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
         least = F.try_element_at(level, _length_class(span["end"] - span["start"]))
-        return apart & F.coalesce(F.floor(randomness(token) * _BINS_PER_POWER) / _BINS_PER_POWER >= least, F.lit(False))
+        return F.coalesce(least <= F.floor(randomness(token) * _BINS_PER_POWER) / _BINS_PER_POWER, F.lit(False))
+
+    def is_apart(span: Column) -> Column:
+        return ~F.exists(F.col(known), lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
 
     candidates = _places(whole, _CANDIDATE, 0, 20, RANDOM, len(KINDS))
-    random = F.when(whole.rlike(_CANDIDATE), F.filter(candidates, is_random)).otherwise(F.array().cast(_SPAN))
-    return found.withColumn(spans, F.array_sort(F.concat(F.col(known), random)))
+    random = F.when(F.col("_has_candidate"), F.filter(candidates, is_random)).otherwise(F.array().cast(_SPAN))
+    found = read.withColumns({known: known_spans, spans: random}).drop("_has_candidate")
+    return found.withColumn(spans, F.array_sort(F.concat(F.col(known), F.filter(spans, is_apart))))
 
 
 def listed(spans: Column) -> Column:
