@@ -1,13 +1,13 @@
 """Profiles of the raw flat frame: column inventory, nulls and numeric summaries.
 
 Each profile is one aggregation pass over the data (a single row of partial aggregates per task),
-reshaped into one row per column afterwards. Exact quartiles take a second pass, which sorts the distinct
-values over all tasks.
+reshaped into one row per column afterwards. Profiles of the same data can share that pass, see `summary`.
+Exact quartiles take a second pass, which sorts the distinct values over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,26 @@ def _is_null(df: DataFrame, name: str):
     return c.isNull()
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Row and column counts, and each column's position, name, type and non-null count."""
+def _value_counts(df: DataFrame) -> list[Column]:
+    return [F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(f"`{n}`")).alias(f"values{i}") for i, n in enumerate(df.columns)]]
+
+
+def _null_counts(df: DataFrame) -> list[Column]:
+    return [F.count_if(_is_null(df, n)).alias(f"nulls{i}") for i, n in enumerate(df.columns)]
+
+
+def summary(df: DataFrame) -> DataFrame:
+    """One row with all that the three profiles need of `df`, but for exact quartiles; made in one pass and stored."""
+    return reliable_checkpoint(df.agg(*_value_counts(df), *_null_counts(df), *_numeric_stats(df)))
+
+
+def profile_columns(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Row and column counts, and each column's position, name, type and non-null count.
+
+    `counts` is the summary of `df`, if there is one.
+    """
     fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
+    counts = df.agg(*_value_counts(df)) if counts is None else counts
     rows = F.inline(
         F.array(
             *[
@@ -34,7 +50,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
                     F.lit(i + 1).alias("position"),
                     F.lit(f.name).alias("column_name"),
                     F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col(f"c{i}").alias("non_null"),
+                    F.col(f"values{i}").alias("non_null"),
                 )
                 for i, f in enumerate(fields)
             ]
@@ -45,12 +61,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def profile_nulls(df: DataFrame) -> DataFrame:
-    """Nulls (and NaN in floating columns) per column, and their total."""
+def profile_nulls(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Nulls (and NaN in floating columns) per column, and their total. `counts` is the summary of `df`, if there is one."""
     names = df.columns
-    counts = df.agg(*[F.count_if(_is_null(df, n)).alias(f"c{i}") for i, n in enumerate(names)])
-    rows = F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"c{i}").alias("nulls")) for i, n in enumerate(names)]))
-    total = sum((F.col(f"c{i}") for i in range(len(names))), F.lit(0))
+    counts = df.agg(*_null_counts(df)) if counts is None else counts
+    rows = F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"nulls{i}").alias("nulls")) for i, n in enumerate(names)]))
+    total = sum((F.col(f"nulls{i}") for i in range(len(names))), F.lit(0))
     return counts.select(rows, total.alias("total_nulls")).select("column_name", "nulls", "total_nulls")
 
 
@@ -91,15 +107,9 @@ def exact_quartiles(df: DataFrame, names: list[str]) -> DataFrame:
     return quartiles.groupBy("column_name").agg(*picked)
 
 
-def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of every numeric column (values as doubles).
-
-    Exact quartiles interpolate linearly between order statistics; `approx=True` uses Spark's
-    percentile sketch instead (rank error about 1/accuracy), which saves the second pass.
-    """
-    names = numeric_columns(df)
+def _numeric_stats(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> list[Column]:
     aggs = []
-    for i, n in enumerate(names):
+    for i, n in enumerate(numeric_columns(df)):
         x = F.col(f"`{n}`").cast("double")
         q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx else F.lit(None).cast("array<double>")
         aggs += [
@@ -110,7 +120,18 @@ def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000)
             q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-    stats = df.agg(*aggs)
+    return aggs
+
+
+def profile_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000, stats: DataFrame | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of every numeric column (values as doubles).
+
+    Exact quartiles interpolate linearly between order statistics; `approx=True` uses Spark's
+    percentile sketch instead (rank error about 1/accuracy), which saves the second pass.
+    `stats` is the summary of `df`, if there is one; approximate quartiles don't use it.
+    """
+    names = numeric_columns(df)
+    stats = df.agg(*_numeric_stats(df, approx, accuracy)) if approx or stats is None else stats
     rows = F.inline(
         F.array(
             *[

@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from quakecat.operators import profile
 from quakecat.operators.profile import exact_quartiles, profile_numeric
+from quakecat.plans.loads import write_profiles
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 4001])
@@ -30,3 +32,20 @@ def test_quartiles_never_meet_in_one_task(spark):
     df = spark.range(100_000).selectExpr("cast(id as double) x")
     plan = exact_quartiles(df, ["x"])._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "percentile" not in plan
+
+
+@pytest.mark.parametrize("rows", [[], [(1.5, "x"), (1.5, "x"), (float("nan"), None), (None, "y")]])
+def test_stored_profiles_read_the_frame_twice_and_match_single_ones(spark, tmp_path, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "`a.b` double, text string")
+    write_profiles(frame, str(tmp_path))
+    assert read.value == 2 * len(rows)
+    for name in ("columns", "nulls", "numeric"):
+        alone = getattr(profile, f"profile_{name}")(frame)
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert stored.columns == alone.columns and sorted(map(str, stored.collect())) == sorted(map(str, alone.collect()))
